@@ -779,4 +779,35 @@ WHERE CAST(w.start_date AS DATE) < CAST(p.sell_start_date AS DATE)
    OR CAST(w.start_date AS DATE) > CAST(p.sell_end_date AS DATE)
 """
 
-ORDER_COST_ROLLUP_SQL = None
+
+
+def _order_cost_rollup_sql() -> str:
+    from shopfloor.plans.warehouse import _FULL_DIM_CTE, _product_stage
+
+    return (
+        "WITH "
+        + ",".join([_product_stage("1900-01-01", "2021-01-01"), _FULL_DIM_CTE, LATEST_STEPS_CTE])
+        + """
+, per AS (
+    SELECT work_order_id, CAST(sum(planned_cost) AS DECIMAL(29,4)) AS planned_total,
+           CAST(sum(actual_cost) AS DECIMAL(29,4)) AS actual_total
+    FROM latest GROUP BY work_order_id
+),
+unit AS (
+    SELECT w.work_order_id, arg_max(d.standard_cost, d.cost_start_date) AS unit_standard_cost
+    FROM work_order w JOIN product p ON p.product_id = w.product_id
+    JOIN full_dim d ON d.product_number = p.product_number
+     AND CAST(w.start_date AS DATE) BETWEEN d.cost_start_date AND d.cost_end_date
+    GROUP BY w.work_order_id
+)
+SELECT w.work_order_id, w.order_qty,
+       COALESCE(per.planned_total, 0) AS planned_total, COALESCE(per.actual_total, 0) AS actual_total,
+       unit.unit_standard_cost,
+       CAST(unit.unit_standard_cost * w.order_qty AS DECIMAL(30,4)) AS standard_total,
+       CAST(COALESCE(per.actual_total, 0) - unit.unit_standard_cost * w.order_qty AS DECIMAL(31,4)) AS gap
+FROM work_order w LEFT JOIN per USING (work_order_id) LEFT JOIN unit USING (work_order_id)
+"""
+    )
+
+
+ORDER_COST_ROLLUP_SQL = _order_cost_rollup_sql()
