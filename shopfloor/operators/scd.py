@@ -197,3 +197,41 @@ def record_cost_change(history: DataFrame, changes: DataFrame, product: DataFram
         F.when(is_open, F.col("_first")).otherwise(F.col("modified_at")).alias("modified_at"),
     )
     return updated.unionByName(added)
+
+
+def load_dimension_by_day(dim: DataFrame, stage: DataFrame, day_col: str = "modified_date") -> DataFrame:
+    """Apply a stage holding several days of changes as if each day were its own load.
+
+    Applied day by day, a version is inserted by the first day that stages
+    it, with that day's attributes, and its end date is the last non-NULL end
+    staged for it. Those are a ``min`` and a ``max`` over (day, values), so all
+    days are applied in one pass; new versions get keys in (day, natural key,
+    start date) order, so every key of an earlier day is smaller than any key
+    of a later one.
+    """
+    attrs = ["product_name", "subcategory_name", "category_name", "cost_end_date", "standard_cost"]
+    first = stage.groupBy(*VERSION_KEY).agg(F.min(F.struct(day_col, *attrs)).alias("_f"))
+    last_end = (
+        stage.filter(F.col("cost_end_date").isNotNull())
+        .groupBy(*VERSION_KEY)
+        .agg(F.max(F.struct(day_col, "cost_end_date")).alias("_l"))
+        .select(*VERSION_KEY, F.col("_l.cost_end_date").alias("_last_end"))
+    )
+    fresh = first.join(dim.select(*VERSION_KEY), list(VERSION_KEY), "left_anti").join(last_end, list(VERSION_KEY), "left")
+    fresh = fresh.select(
+        F.col(f"_f.{day_col}").alias("_first_day"),
+        "product_number",
+        F.col("_f.product_name").alias("product_name"),
+        fill_none(F.col("_f.subcategory_name")).alias("subcategory_name"),
+        fill_none(F.col("_f.category_name")).alias("category_name"),
+        "cost_start_date",
+        F.coalesce(F.col("_last_end"), F.lit(OPEN_END_DATE)).alias("cost_end_date"),
+        F.col("_f.standard_cost").cast("decimal(19,4)").alias("standard_cost"),
+    )
+    keyed = assign_surrogate_keys(fresh, max_key(dim), order_cols=("_first_day", *VERSION_KEY))
+    kept = (
+        dim.join(last_end, list(VERSION_KEY), "left")
+        .withColumn("cost_end_date", F.coalesce("_last_end", "cost_end_date"))
+        .select(*DIM_COLUMNS)
+    )
+    return kept.unionByName(keyed.select(*DIM_COLUMNS))

@@ -68,6 +68,9 @@ def extract_products_rows(
     category: DataFrame,
     mark: dt.datetime,
     run_ts: dt.datetime,
+    per_day: bool = False,
+    history_less: bool = True,
+    all_history: DataFrame | None = None,
 ) -> DataFrame:
     """Stage product cost versions changed in ``(mark, run_ts]``, flattened.
 
@@ -78,7 +81,11 @@ def extract_products_rows(
     product whose history merely did not change is not mistaken for one
     without history. One row per (product_number, cost_start_date): among
     rows falling on one day the latest start, then latest modification, then
-    highest cost wins.
+    highest cost wins. With ``per_day`` the reduction is per day of change as
+    well, for loads that apply each day as its own batch. ``history_less``
+    turns the placeholder versions off; ``all_history`` is the full history
+    that decides which products have none, when ``cost_history`` holds only
+    part of it (a stream's micro-batch).
     """
     prod = flatten_hierarchy(product, subcategory, category).select(
         "product_id",
@@ -102,7 +109,8 @@ def extract_products_rows(
         F.col("modified_at").alias("_modified"),
         F.col("standard_cost").alias("_history_cost"),
     )
-    without_history = prod.join(cost_history.select("product_id"), "product_id", "left_anti").select(
+    known = (all_history if all_history is not None else cost_history).select("product_id")
+    without_history = prod.join(known, "product_id", "left_anti").filter(F.lit(history_less)).select(
         "product_number",
         "product_name",
         "subcategory_name",
@@ -117,9 +125,10 @@ def extract_products_rows(
     )
     rows = with_history.unionByName(without_history)
     payload = ["product_name", "subcategory_name", "category_name", "cost_end_date", "standard_cost", "modified_date"]
-    best = rows.groupBy("product_number", "cost_start_date").agg(
-        F.max(F.struct("_start", "_modified", "_history_cost", *payload)).alias("_v")
-    )
+    keys = ["product_number", "cost_start_date"] + (["_day"] if per_day else [])
+    if per_day:
+        rows = rows.withColumn("_day", F.col("modified_date"))
+    best = rows.groupBy(*keys).agg(F.max(F.struct("_start", "_modified", "_history_cost", *payload)).alias("_v"))
     return best.select(
         "product_number",
         *[F.col(f"_v.{c}").alias(c) for c in ["product_name", "subcategory_name", "category_name"]],

@@ -32,17 +32,18 @@ def run_folder_name(run_ts: dt.datetime) -> str:
 class WarehouseStore:
     """Reads the published state of a warehouse root and opens new attempts."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commit_table: str = COMMIT_TABLE):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commit_table = commit_table
 
     def committed_attempts(self) -> list[str]:
         """Folders of all committed attempts, oldest first."""
-        pattern = f"{self.root}/run-*/attempt-*/{COMMIT_TABLE}"
+        pattern = f"{self.root}/*/attempt-*/{self.commit_table}"
         try:
             paths = (
                 self.spark.read.parquet(pattern)
-                .select(F.regexp_extract("_metadata.file_path", r"^(.*)/" + COMMIT_TABLE + r"/[^/]+$", 1).alias("folder"))
+                .select(F.regexp_extract("_metadata.file_path", r"^(.*)/" + self.commit_table + r"/[^/]+$", 1).alias("folder"))
                 .distinct()
                 .collect()
             )
@@ -61,18 +62,27 @@ class WarehouseStore:
             return None
         return self.spark.read.parquet(f"{folder}/{table}")
 
+    def committed_runs(self) -> set[str]:
+        """Names of the runs with at least one committed attempt."""
+        return {f.rstrip("/").split("/")[-2] for f in self.committed_attempts()}
+
     def begin(self, run_ts: dt.datetime) -> RunAttempt:
+        return self.begin_named(run_folder_name(run_ts))
+
+    def begin_named(self, run_name: str) -> RunAttempt:
+        """A new attempt of the run ``run_name`` (names sort in run order)."""
         started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        folder = f"{self.root}/{run_folder_name(run_ts)}/attempt-{started}-{uuid.uuid4().hex[:8]}"
-        return RunAttempt(self.spark, folder)
+        folder = f"{self.root}/{run_name}/attempt-{started}-{uuid.uuid4().hex[:8]}"
+        return RunAttempt(self.spark, folder, self.commit_table)
 
 
 class RunAttempt:
     """One attempt of a run: writes tables, then commits with the watermarks."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, commit_table: str = COMMIT_TABLE):
         self.spark = spark
         self.folder = folder
+        self.commit_table = commit_table
         self.written: list[str] = []
 
     def write(self, table: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
@@ -84,6 +94,6 @@ class RunAttempt:
         self.written.append(table)
         return self.spark.read.parquet(path)
 
-    def commit(self, watermarks: DataFrame) -> None:
-        """Publish the attempt: its watermarks table is the last thing written."""
-        watermarks.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/{COMMIT_TABLE}")
+    def commit(self, marker: DataFrame) -> None:
+        """Publish the attempt: its commit table (the watermarks) is the last thing written."""
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/{self.commit_table}")
