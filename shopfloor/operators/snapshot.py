@@ -27,8 +27,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.expressions import days_between, ref_number
-from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START, calendar_key
+from shopfloor.functions.expressions import ref_number
+from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
 from shopfloor.operators.scd import version_as_of
 from shopfloor.operators.windows import sequence_number
 from shopfloor.schemas import SLOT_FIELDS, fact_schema
@@ -135,104 +135,119 @@ def _slot_columns(slots: int) -> list[str]:
     return [f"step{n}_{name}" for n in range(1, slots + 1) for name, _ in SLOT_FIELDS]
 
 
-def merge_steps(
+def place_steps(
     prior: DataFrame | None,
     steps: DataFrame,
     dim_product: DataFrame,
     slots: int = 6,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     batch_col: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge staged steps into the fact; returns (next fact, rejected steps).
-
-    ``steps`` has the staged-step columns (``work_order_id`` as text). With
-    ``batch_col`` the steps are applied batch by batch in ascending order, as
-    if each batch were its own load; without it they form one batch. Rejects
-    carry the first reason that applies, in the order of ``REJECT_REASONS``;
-    stored steps plus rejects equal the staged steps.
+) -> DataFrame:
+    """Every staged step with its slot and what the load does with it.
+
+    Columns added: ``ref_number``, ``_batch``, ``rank`` and ``slot`` (NULL for
+    incomplete steps), ``complete``, ``in_cal``, ``row_after`` (the order has a
+    fact row after this batch), ``opened`` (this batch opened it),
+    ``_batch_key`` (product key valid for the batch's first step) and
+    ``filled``. The fact and the rejects are both derived from this one table,
+    so a load can materialise it once.
     """
     cal_start, cal_end = calendar
     s = steps.withColumn("ref_number", ref_number("work_order_id"))
-    if batch_col is None:
-        s = s.withColumn(_BATCH, F.lit(0))
-    else:
-        s = s.withColumn(_BATCH, F.col(batch_col))
+    s = s.withColumn(_BATCH, F.lit(0) if batch_col is None else F.col(batch_col))
     batch_type = s.schema[_BATCH].dataType.simpleString()
 
     complete = step_is_complete()
-    missing = s.filter(~complete | complete.isNull())
-    ranked = sequence_number(s.filter(complete), ["ref_number", _BATCH], STEP_ORDER, "rank").withColumn(
-        "in_cal",
-        F.col("start_date").between(F.lit(cal_start), F.lit(cal_end)) & F.col("end_date").between(F.lit(cal_start), F.lit(cal_end)),
+    in_cal = F.expr(
+        f"start_date BETWEEN DATE'{cal_start}' AND DATE'{cal_end}' AND end_date BETWEEN DATE'{cal_start}' AND DATE'{cal_end}'"
+    )
+    # Numbered steps feed both the batch summaries and the placement; they are
+    # checkpointed to the shared folder so the numbering runs once and a lost
+    # executor does not recompute it.
+    ranked = (
+        sequence_number(s.filter(complete), ["ref_number", _BATCH], STEP_ORDER, "rank")
+        .withColumn("in_cal", in_cal)
+        .checkpoint(eager=True)
     )
 
     # One row per (order, batch) describing what the batch can do.
     summary = ranked.filter(F.col("rank") <= slots).groupBy("ref_number", _BATCH).agg(
-        F.collect_list(F.when(F.col("in_cal"), F.col("rank"))).alias("cal_ranks"),
-        F.max(F.when(F.col("rank") == 1, F.col("start_date"))).alias("first_start"),
-        F.max(F.when(F.col("rank") == 1, F.col("in_cal"))).alias("first_in_cal"),
+        F.expr("collect_list(CASE WHEN in_cal THEN rank END)").alias("cal_ranks"),
+        F.expr("max(CASE WHEN rank = 1 THEN start_date END)").alias("first_start"),
+        F.expr("max(CASE WHEN rank = 1 THEN in_cal END)").alias("first_in_cal"),
         F.max("product_number").alias("product_number"),
     )
     summary = version_as_of(summary, dim_product, ["ref_number", _BATCH], "first_start", take=("product_key",))
-    summary = summary.withColumn(
-        "open_ok", F.coalesce(F.col("first_in_cal"), F.lit(False)) & F.col("product_key").isNotNull()
-    )
-
-    state = stored_state(prior)
-    bases = _batch_bases(summary, state, slots, batch_type)
+    summary = summary.withColumn("open_ok", F.expr("coalesce(first_in_cal, false) AND product_key IS NOT NULL"))
 
-    placed = ranked.join(bases, ["ref_number", _BATCH], "left").withColumn("slot", F.col("base") + F.col("rank"))
-    filled_cond = F.col("row_after") & F.col("in_cal") & (F.col("slot") <= slots)
-    filled = placed.filter(filled_cond)
+    bases = _batch_bases(summary, stored_state(prior), slots, batch_type)
+    facts = bases.join(summary.select("ref_number", _BATCH, F.col("product_key").alias("_batch_key")), ["ref_number", _BATCH])
 
-    reason = (
-        F.when(F.col("slot") > slots, "slot_overflow")
-        .when(~F.col("in_cal"), "date_not_in_calendar")
-        .when((F.col("slot") == 1) & F.col("_no_version"), "no_product_version")
-        .when(~F.col("row_after"), "no_fact_row")
+    placed = ranked.join(facts, ["ref_number", _BATCH], "left").withColumns(
+        {"slot": (F.col("base") + F.col("rank")).cast("int"), "complete": F.lit(True)}
     )
-    no_version = summary.select("ref_number", _BATCH, F.col("product_key").isNull().alias("_no_version"))
-    reject_cols = ["ref_number", "operation_sequence", "step_name", "start_date", "end_date"]
-    rejected = (
-        placed.filter(~filled_cond)
-        .join(no_version, ["ref_number", _BATCH], "left")
-        .select(*reject_cols, F.col("slot").cast("int"), reason.alias("reason"), _BATCH)
-        .unionByName(
-            missing.select(*reject_cols, F.lit(None).cast("int").alias("slot"), F.lit("missing_value").alias("reason"), _BATCH)
-        )
+    incomplete = s.filter(~complete).withColumns(
+        {
+            "rank": F.lit(None).cast("int"),
+            "in_cal": F.lit(None).cast("boolean"),
+            "base": F.lit(None).cast("int"),
+            "row_after": F.lit(None).cast("boolean"),
+            "opened": F.lit(None).cast("boolean"),
+            "_batch_key": F.lit(None).cast("bigint"),
+            "slot": F.lit(None).cast("int"),
+            "complete": F.lit(False),
+        }
     )
-    if batch_col is None:
-        rejected = rejected.drop(_BATCH)
-    else:
-        rejected = rejected.withColumnRenamed(_BATCH, batch_col)
+    placed = placed.unionByName(incomplete)
+    return placed.withColumn("filled", F.expr(f"complete AND row_after AND in_cal AND slot <= {slots}"))
+
+
+def rejects_from_placed(placed: DataFrame, slots: int = 6, batch_col: str | None = None) -> DataFrame:
+    """Staged steps the load does not store, with the first reason that applies."""
+    reason = F.expr(
+        "CASE WHEN NOT complete THEN 'missing_value'"
+        f" WHEN slot > {slots} THEN 'slot_overflow'"
+        " WHEN NOT in_cal THEN 'date_not_in_calendar'"
+        " WHEN slot = 1 AND _batch_key IS NULL THEN 'no_product_version'"
+        " WHEN NOT row_after THEN 'no_fact_row' END"
+    )
+    cols = ["ref_number", "operation_sequence", "step_name", "start_date", "end_date", "slot", reason.alias("reason")]
+    if batch_col is not None:
+        cols.append(F.col(_BATCH).alias(batch_col))
+    return placed.filter(~F.col("filled")).select(*cols)
+
 
-    # Pivot the filled slots of each order into columns.
-    start_ts = F.col("start_date").cast("timestamp_ntz")
-    end_ts = F.col("end_date").cast("timestamp_ntz")
+def _pivot_sql(slots: int) -> list[str]:
     values = {
-        "name": F.col("step_name"),
-        "start_date": start_ts,
-        "end_date": end_ts,
-        "start_date_id": calendar_key("start_date", cal_start, cal_end),
-        "end_date_id": calendar_key("end_date", cal_start, cal_end),
-        "lag": days_between("start_date", "end_date").cast("short"),
-        "planned_cost": F.col("planned_cost"),
-        "actual_cost": F.col("actual_cost"),
+        "name": "step_name",
+        "start_date": "CAST(start_date AS TIMESTAMP_NTZ)",
+        "end_date": "CAST(end_date AS TIMESTAMP_NTZ)",
+        "start_date_id": "CAST(date_format(start_date, 'yyyyMMdd') AS INT)",
+        "end_date_id": "CAST(date_format(end_date, 'yyyyMMdd') AS INT)",
+        "lag": "CAST(datediff(end_date, start_date) AS SMALLINT)",
+        "planned_cost": "planned_cost",
+        "actual_cost": "actual_cost",
     }
-    aggs = []
+    out = []
     for n in range(1, slots + 1):
-        hit = F.col("slot") == n
-        aggs += [F.max(F.when(hit, values[name])).alias(f"step{n}_{name}") for name, _ in SLOT_FIELDS]
-    aggs += [
-        F.sum(days_between("start_date", "end_date")).alias("_new_lag"),
+        out += [f"max(CASE WHEN slot = {n} THEN {values[name]} END) AS step{n}_{name}" for name, _ in SLOT_FIELDS]
+    return out
+
+
+def fact_from_placed(prior: DataFrame | None, placed: DataFrame, slots: int = 6) -> DataFrame:
+    """Pivot the filled slots of each order and merge them into the stored fact.
+
+    Filled slots of one order are unique (each batch numbers after the highest
+    filled slot), so ``max`` per slot column picks the one value and
+    ``coalesce(stored, new)`` never overwrites a stored slot.
+    """
+    filled = placed.filter("filled")
+    aggs = [F.expr(e) for e in _pivot_sql(slots)] + [
+        F.expr("sum(datediff(end_date, start_date))").alias("_new_lag"),
         F.max("slot").alias("_new_max"),
+        F.expr("max(CASE WHEN opened THEN _batch_key END)").alias("_new_key"),
     ]
     new = filled.groupBy("ref_number").agg(*aggs)
-    opened = bases.filter("opened").join(summary.select("ref_number", _BATCH, "product_key"), ["ref_number", _BATCH]).select(
-        "ref_number", F.col("product_key").alias("_new_key")
-    )
-    new = new.join(opened, "ref_number", "left")
-
     schema = fact_schema(slots)
     slot_cols = _slot_columns(slots)
     if prior is None:
@@ -240,19 +255,41 @@ def merge_steps(
             "ref_number",
             F.col("_new_key").alias("product_key"),
             *slot_cols,
-            F.col("_new_lag").cast("int").alias("total_lag"),
-            F.col("_new_max").cast("short").alias("max_sequence_number"),
+            F.col("_new_lag").alias("total_lag"),
+            F.col("_new_max").alias("max_sequence_number"),
         )
     else:
-        p = prior.alias("p")
-        n_ = new.alias("n")
-        joined = p.join(n_, F.col("p.ref_number") == F.col("n.ref_number"), "full_outer")
-        fact = joined.select(
-            F.coalesce(F.col("p.ref_number"), F.col("n.ref_number")).alias("ref_number"),
-            F.coalesce(F.col("p.product_key"), F.col("n._new_key")).alias("product_key"),
-            *[F.coalesce(F.col(f"p.{c}"), F.col(f"n.{c}")).alias(c) for c in slot_cols],
-            (F.coalesce(F.col("p.total_lag"), F.lit(0)) + F.coalesce(F.col("n._new_lag"), F.lit(0))).cast("int").alias("total_lag"),
-            F.greatest(F.col("p.max_sequence_number").cast("int"), F.col("n._new_max")).cast("short").alias("max_sequence_number"),
+        joined = prior.alias("p").join(new.alias("n"), F.col("p.ref_number") == F.col("n.ref_number"), "full_outer")
+        fact = joined.selectExpr(
+            "coalesce(p.ref_number, n.ref_number) AS ref_number",
+            "coalesce(p.product_key, n._new_key) AS product_key",
+            *[f"coalesce(p.{c}, n.{c}) AS {c}" for c in slot_cols],
+            "coalesce(p.total_lag, 0) + coalesce(n._new_lag, 0) AS total_lag",
+            "greatest(CAST(p.max_sequence_number AS INT), n._new_max) AS max_sequence_number",
         ).filter(F.col("product_key").isNotNull())
-    fact = fact.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return fact, rejected
+    return fact.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def merge_steps(
+    prior: DataFrame | None,
+    steps: DataFrame,
+    dim_product: DataFrame,
+    slots: int = 6,
+    calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    batch_col: str | None = None,
+    materialize=None,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge staged steps into the fact; returns (next fact, rejected steps).
+
+    ``steps`` has the staged-step columns (``work_order_id`` as text). With
+    ``batch_col`` the steps are applied batch by batch in ascending order, as
+    if each batch were its own load; without it they form one batch. Rejects
+    carry the first reason that applies, in the order of ``REJECT_REASONS``;
+    stored steps plus rejects equal the staged steps. ``materialize``, if
+    given, receives the placed-steps table and returns it stored (for example
+    written and read back), so fact and rejects do not recompute it.
+    """
+    placed = place_steps(prior, steps, dim_product, slots, calendar, batch_col)
+    if materialize is not None:
+        placed = materialize(placed)
+    return fact_from_placed(prior, placed, slots), rejects_from_placed(placed, slots, batch_col)

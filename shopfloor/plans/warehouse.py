@@ -411,7 +411,13 @@ def run_load(
     steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
     steps = attempt.write("stage_steps", steps)
     notify("stage_steps")
-    fact_rows, rejects = merge_steps(prior, steps, dim, slots)
+
+    def keep_numbered(placed: DataFrame) -> DataFrame:
+        numbered = attempt.write("numbered_steps", placed)
+        notify("numbered_steps")
+        return numbered
+
+    fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=keep_numbered)
     fact = attempt.write("fact_work_order", fact_rows, sort_within=["ref_number"])
     notify("fact_work_order")
     attempt.write("step_rejects", rejects)
