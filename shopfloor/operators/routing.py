@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
+from shopfloor.operators.relational import broadcast_if_bounded
 from shopfloor.schemas import ROUTING_COLUMNS
 
 STEP_KEY = ["work_order_id", "operation_sequence"]
@@ -25,7 +26,7 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def latest_step_versions(routing: DataFrame) -> DataFrame:
+def latest_step_versions(routing: DataFrame, columns=None) -> DataFrame:
     """The latest delivered version of each step (work order, operation sequence).
 
     The winner has the greatest ``modified_at``, then the greatest actual cost,
@@ -34,11 +35,17 @@ def latest_step_versions(routing: DataFrame) -> DataFrame:
     to one row. It is one ``max(struct(...))`` aggregation: partial
     aggregation runs before the shuffle, so a work order with a huge number
     of rows costs no more than its number of distinct steps.
+
+    ``columns`` limits the payload to the columns a caller needs (the key and
+    ranking columns always come along), so the scan reads only those; ties on
+    all ranking columns are then broken by the requested columns.
     """
     rank_cols = ["modified_at", "actual_cost", "actual_end_date", "location_id"]
-    rest = [c for c in ROUTING_COLUMNS if c not in rank_cols and c not in STEP_KEY]
+    keep = set(ROUTING_COLUMNS) if columns is None else set(columns) | set(STEP_KEY) | set(rank_cols)
+    wanted = [c for c in ROUTING_COLUMNS if c in keep]
+    rest = [c for c in wanted if c not in rank_cols and c not in STEP_KEY]
     best = routing.groupBy(*STEP_KEY).agg(F.max(F.struct(*rank_cols, *rest)).alias("_v"))
-    return best.select(*[F.col(c) if c in STEP_KEY else F.col(f"_v.{c}").alias(c) for c in ROUTING_COLUMNS])
+    return best.select(*[F.col(c) if c in STEP_KEY else F.col(f"_v.{c}").alias(c) for c in wanted])
 
 
 def _day(c: str) -> Column:
@@ -54,12 +61,12 @@ def routing_rule_flags(
     """Routing rows with one boolean column per validation rule.
 
     Reference checks are left joins against the distinct parent keys (the
-    work centers, a fixed small table, are broadcast after the join planner's
-    size check); the value rules are plain column expressions.
+    work centers, a fixed small table, are broadcast after a size check); the
+    value rules are plain column expressions.
     """
     lo, hi = calendar
     orders = work_order.select("work_order_id").distinct().withColumn("_order_known", F.lit(True))
-    centers = F.broadcast(work_center.select("location_id").distinct().withColumn("_center_known", F.lit(True)))
+    centers = broadcast_if_bounded(work_center.select("location_id").distinct().withColumn("_center_known", F.lit(True)))
     flagged = routing.join(orders, "work_order_id", "left").join(centers, "location_id", "left")
 
     def outside(c: str) -> Column:

@@ -28,7 +28,7 @@ MAX_DENSE_NODES = 5_000
 
 
 def started_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    steps = latest_step_versions(read_source(spark, source_dir, "routing"))
+    steps = latest_step_versions(read_source(spark, source_dir, "routing"), FLOW_ORDER)
     return steps.filter(F.col("actual_start_date").isNotNull()).select("work_order_id", *FLOW_ORDER)
 
 

@@ -33,7 +33,9 @@ SEED = 7
 
 
 def _labelled_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    steps = latest_step_versions(read_source(spark, source_dir, "routing"))
+    steps = latest_step_versions(
+        read_source(spark, source_dir, "routing"), ["actual_start_date", "scheduled_start_date", "scheduled_end_date"]
+    )
     lo, hi = F.lit(CALENDAR_START), F.lit(CALENDAR_END)
     s, e = as_day("actual_start_date"), as_day("actual_end_date")
     ok = (
@@ -135,7 +137,7 @@ def forecast_location_workload(spark: SparkSession, source_dir: str) -> DataFram
     the trend the counts show. Every center with a step in the last fitted
     year gets all twelve months.
     """
-    steps = latest_step_versions(read_source(spark, source_dir, "routing")).filter(F.col("actual_end_date").isNotNull())
+    steps = latest_step_versions(read_source(spark, source_dir, "routing"), []).filter(F.col("actual_end_date").isNotNull())
     last, before = FORECAST_YEAR - 1, FORECAST_YEAR - 2
     per_year = steps.filter(F.year("actual_end_date").isin(last, before)).groupBy(
         "location_id", F.year("actual_end_date").alias("year")
@@ -159,7 +161,7 @@ def cluster_work_orders_by_route(spark: SparkSession, source_dir: str, k: int =
     and the features' headline values.
     """
     src = read_sources(spark, source_dir, ["routing", "work_order", "work_center"])
-    steps = latest_step_versions(src["routing"]).join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
+    steps = latest_step_versions(src["routing"], ["actual_start_date"]).join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
     centers = sorted(r.location_id for r in src["work_center"].select("location_id").distinct().collect())
     s, e = as_day("actual_start_date"), as_day("actual_end_date")
     plausible = (e >= s) & s.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)) & e.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))

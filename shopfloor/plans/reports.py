@@ -32,8 +32,12 @@ FIRST_MONTH = dt.date(2011, 1, 1)
 LAST_MONTH = dt.date(2020, 12, 1)
 
 
-def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_step_versions(read_source(spark, source_dir, "routing"))
+def _latest(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    return latest_step_versions(read_source(spark, source_dir, "routing"), columns)
+
+
+DATES = ["actual_start_date", "actual_end_date"]
+COSTS = ["planned_cost", "actual_cost"]
 
 
 def _both_dates():
@@ -129,7 +133,7 @@ def work_order_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def step_durations_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Steps, total, mean and longest duration (days) per work center."""
     centers = broadcast_if_bounded(read_source(spark, source_dir, "work_center").select("location_id", "name"))
-    steps = _latest(spark, source_dir).filter(_both_dates())
+    steps = _latest(spark, source_dir, DATES).filter(_both_dates())
     d = days_between("actual_start_date", "actual_end_date")
     per = steps.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("steps"), F.sum(d).cast("bigint").alias("total_days"), F.max(d).alias("max_days")
@@ -141,7 +145,7 @@ def step_durations_by_location(spark: SparkSession, source_dir: str) -> DataFram
 
 def schedule_adherence_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late steps start against their schedule, per work center."""
-    steps = _latest(spark, source_dir).filter(F.col("actual_start_date").isNotNull())
+    steps = _latest(spark, source_dir, ["actual_start_date", "scheduled_start_date"]).filter(F.col("actual_start_date").isNotNull())
     delay = days_between("scheduled_start_date", "actual_start_date")
     return steps.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("steps"),
@@ -153,7 +157,7 @@ def schedule_adherence_by_location(spark: SparkSession, source_dir: str) -> Data
 
 def step_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of step duration per work center."""
-    steps = _latest(spark, source_dir).filter(_both_dates()).select(
+    steps = _latest(spark, source_dir, DATES).filter(_both_dates()).select(
         "location_id", days_between("actual_start_date", "actual_end_date").alias("d")
     )
     out = histogram_percentiles(steps, ["location_id"], "d", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
@@ -166,7 +170,7 @@ def location_busy_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     Intervals are first reduced per (center, start day) to the furthest end,
     so the ordered scan runs over at most one row per center and day.
     """
-    steps = _latest(spark, source_dir).filter(_both_dates()).select(
+    steps = _latest(spark, source_dir, DATES).filter(_both_dates()).select(
         "location_id", as_day("actual_start_date").alias("s"), as_day("actual_end_date").alias("e")
     ).filter(F.col("e") >= F.col("s"))
     per_day = steps.groupBy("location_id", "s").agg(F.max("e").alias("e"), F.count(F.lit(1)).alias("n"))
@@ -181,7 +185,7 @@ def location_busy_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def location_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Steps and distinct work orders in progress at each work center on each day."""
-    steps = _latest(spark, source_dir).filter(_both_dates()).select(
+    steps = _latest(spark, source_dir, DATES).filter(_both_dates()).select(
         "location_id", "work_order_id", as_day("actual_start_date").alias("s"), as_day("actual_end_date").alias("e")
     ).filter(F.col("e") >= F.col("s"))
     days = steps.select("location_id", "work_order_id", F.explode(F.sequence("s", "e")).alias("day"))
@@ -205,7 +209,7 @@ def work_center_usage_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rework_loops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work orders visiting one work center more than once."""
-    steps = _latest(spark, source_dir)
+    steps = _latest(spark, source_dir, ["actual_start_date"])
     return steps.groupBy("work_order_id", "location_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min("actual_start_date").alias("first_visit"),
@@ -218,7 +222,7 @@ def rework_loops(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_variance_by_location_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned against actual cost per work center and month of completion."""
-    steps = _latest(spark, source_dir).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
+    steps = _latest(spark, source_dir, COSTS).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
     out = steps.groupBy("location_id", month_start("actual_end_date").alias("month")).agg(
         F.count(F.lit(1)).alias("steps"),
         F.sum("planned_cost").alias("planned_total"),
@@ -247,7 +251,7 @@ def cost_variance_by_category_year(spark: SparkSession, source_dir: str) -> Data
     header meets one row per order instead of every step of a large order.
     """
     src = read_sources(spark, source_dir, ["routing", "work_order", "product", "subcategory", "category"])
-    steps = latest_step_versions(src["routing"]).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
+    steps = latest_step_versions(src["routing"], COSTS).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
     per_order = steps.groupBy("work_order_id", F.year("actual_end_date").alias("year")).agg(
         F.count(F.lit(1)).alias("_steps"), F.sum("planned_cost").alias("_planned"), F.sum("actual_cost").alias("_actual")
     )
@@ -266,7 +270,7 @@ def top_cost_overrun_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     ``orderBy().limit()`` runs as a distributed top-k (each partition keeps its
     best 100, then one merge), never a full sort.
     """
-    steps = _latest(spark, source_dir).filter(F.col("actual_cost").isNotNull())
+    steps = _latest(spark, source_dir, COSTS).filter(F.col("actual_cost").isNotNull())
     per = steps.groupBy("work_order_id").agg(
         F.sum("planned_cost").alias("planned_total"), F.sum("actual_cost").alias("actual_total")
     ).withColumn("overrun", F.col("actual_total") - F.col("planned_total"))
@@ -277,7 +281,7 @@ def top_cost_overrun_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_28_day_cost_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost of steps finished at each work center in the 28 days ending on each day with finished steps."""
-    steps = _latest(spark, source_dir).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
+    steps = _latest(spark, source_dir, COSTS).filter(F.col("actual_cost").isNotNull() & F.col("actual_end_date").isNotNull())
     daily = steps.groupBy("location_id", as_day("actual_end_date").alias("day")).agg(
         F.sum("actual_cost").alias("day_cost"), F.count(F.lit(1)).alias("_n")
     )
@@ -293,7 +297,7 @@ def rolling_28_day_cost_by_location(spark: SparkSession, source_dir: str) -> Dat
 def location_utilization_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked resource hours against available hours per work center and month."""
     src = read_sources(spark, source_dir, ["routing", "work_center"])
-    steps = latest_step_versions(src["routing"]).filter(
+    steps = latest_step_versions(src["routing"], ["actual_resource_hours"]).filter(
         F.col("actual_resource_hours").isNotNull() & F.col("actual_end_date").isNotNull()
     )
     booked = steps.groupBy("location_id", month_start("actual_end_date").alias("month")).agg(
@@ -315,7 +319,7 @@ def order_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     from shopfloor.plans.warehouse import full_dimension
 
     src = read_sources(spark, source_dir, ["work_order", "routing", "product", "cost_history", "subcategory", "category"])
-    per_order = latest_step_versions(src["routing"]).groupBy("work_order_id").agg(
+    per_order = latest_step_versions(src["routing"], COSTS).groupBy("work_order_id").agg(
         F.sum("planned_cost").alias("planned_total"), F.sum("actual_cost").alias("actual_total")
     )
     dim = full_dimension(spark, source_dir, src=src)
