@@ -49,6 +49,26 @@ def read_mark(watermarks: DataFrame, feed: str) -> dt.datetime:
     return rows[0][0]
 
 
+def read_marks(watermarks: DataFrame) -> dict[str, dt.datetime]:
+    """The whole control table (one row per feed) as a mapping."""
+    return {r.feed: r.last_load_at for r in watermarks.collect()}
+
+
+def mark_of(marks: dict[str, dt.datetime], feed: str) -> dt.datetime:
+    if feed not in marks:
+        raise UnknownFeedError(f"unknown feed {feed!r}")
+    return marks[feed]
+
+
+def watermarks_table(spark: SparkSession, marks: dict[str, dt.datetime], feeds: Iterable[str], run_ts: dt.datetime) -> DataFrame:
+    """The next control table: each listed (known) feed moves to ``run_ts``."""
+    feeds = list(feeds)
+    unknown = [f for f in feeds if f not in marks]
+    if unknown:
+        raise UnknownFeedError(f"unknown feed(s) {unknown}")
+    return spark.createDataFrame([(f, run_ts if f in feeds else m) for f, m in marks.items()], WATERMARKS)
+
+
 def advance_watermarks(watermarks: DataFrame, feeds: Iterable[str], run_ts: dt.datetime) -> DataFrame:
     """Set each listed feed's mark to ``run_ts``, even for an empty batch.
 

@@ -65,7 +65,17 @@ def check_domain(rows: DataFrame, max_lengths: Mapping[str, int] | None = None,
 
 
 def assert_clean(checks: Mapping[str, DataFrame]) -> None:
-    """Raise if any check returns a row; only the existence of a row is computed."""
-    failed = [name for name, df in checks.items() if df.limit(1).count() > 0]
+    """Raise if any check returns a row.
+
+    Every check is cut to its first row and the checks are unioned, so all of
+    them run as one job and only the names of failed checks reach the driver.
+    """
+    if not checks:
+        return
+    probes = [df.limit(1).select(F.lit(name).alias("check")) for name, df in checks.items()]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    failed = sorted({r.check for r in union.collect()})
     if failed:
         raise ConstraintViolation("constraint check(s) failed: " + ", ".join(failed))

@@ -385,12 +385,10 @@ def run_load(
     folder.
     """
     store = WarehouseStore(spark, warehouse)
-    marks = store.read("watermarks")
-    if marks is None:
-        marks = inc.seed_watermarks(spark)
-    marks = marks.cache()
-    product_mark = inc.read_mark(marks, "product_cost")
-    step_mark = inc.read_mark(marks, "work_order")
+    stored_marks = store.read("watermarks")
+    marks = inc.read_marks(stored_marks if stored_marks is not None else inc.seed_watermarks(spark))
+    product_mark = inc.mark_of(marks, "product_cost")
+    step_mark = inc.mark_of(marks, "work_order")
 
     src = _sources(spark, source_dir, LOAD_SOURCES)
     attempt = store.begin(run_ts)
@@ -438,8 +436,7 @@ def run_load(
             ),
         }
     )
-    attempt.commit(inc.advance_watermarks(marks, ["work_order", "product_cost", "date"], run_ts))
-    marks.unpersist()
+    attempt.commit(inc.watermarks_table(spark, marks, ["work_order", "product_cost", "date"], run_ts))
     return attempt.folder
 
 
