@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,17 +11,18 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts and intermediate tables go there, never to a machine-local
-    folder. The setting is read from the session; it must be set by whoever
-    launches the job.
+    Lineage cuts and intermediate tables go there. The setting is read from
+    the session and must be set by whoever launches a cluster job. Only a
+    single-machine session (``local`` master), where every executor shares
+    the driver's disk, gets a fresh scratch folder when none is set.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        value = sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
 
 
