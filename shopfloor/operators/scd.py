@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.expressions import OPEN_END_DATE, fill_none
+from shopfloor.session import cut_lineage
 
 VERSION_KEY = ("product_number", "cost_start_date")
 DIM_COLUMNS = [
@@ -85,7 +86,7 @@ def assign_surrogate_keys(
     """
     spark = rows.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = rows.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    staged = cut_lineage(rows.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols))
     tagged = staged.withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
     counts = sorted(tuple(r) for r in tagged.groupBy("_pid").count().collect())
     offsets, running = [], 0

@@ -32,6 +32,7 @@ from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
 from shopfloor.operators.scd import version_as_of
 from shopfloor.operators.windows import sequence_number
 from shopfloor.schemas import SLOT_FIELDS, fact_schema
+from shopfloor.session import cut_lineage
 
 # Order of steps within a work order's batch: start date first; the planned
 # operation sequence and the other staged values only break ties.
@@ -164,10 +165,8 @@ def place_steps(
     # Numbered steps feed both the batch summaries and the placement; they are
     # checkpointed to the shared folder so the numbering runs once and a lost
     # executor does not recompute it.
-    ranked = (
-        sequence_number(s.filter(complete), ["ref_number", _BATCH], STEP_ORDER, "rank")
-        .withColumn("in_cal", in_cal)
-        .checkpoint(eager=True)
+    ranked = cut_lineage(
+        sequence_number(s.filter(complete), ["ref_number", _BATCH], STEP_ORDER, "rank").withColumn("in_cal", in_cal)
     )
 
     # One row per (order, batch) describing what the batch can do.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.expressions import as_day
 from shopfloor.operators.routing import dedupe_rows
 from shopfloor.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, WIDTH_LIMITS
+from shopfloor.session import cut_lineage
 from shopfloor.sources.files import read_source, read_sources
 
 # Every reference between the sources: (child table, column, parent table, key).
@@ -146,31 +147,32 @@ def cost_version_chain_depth(spark: SparkSession, source_dir: str, max_rounds: i
     best = rows.groupBy("product_id", "start_day").agg(
         F.max(F.struct("start_date", "modified_at", "standard_cost", "end_day")).alias("_v")
     )
-    versions = best.select("product_id", "start_day", F.col("_v.end_day").alias("end_day")).checkpoint(eager=True)
+    versions = cut_lineage(best.select("product_id", "start_day", F.col("_v.end_day").alias("end_day")))
     far = F.lit("9999-12-31").cast("date")
     v = versions.alias("v")
     w = versions.alias("w")
     link_cols = [F.col("v.product_id").alias("product_id"), F.col("v.start_day").alias("src"), F.col("w.start_day").alias("dst")]
     same_day = v.join(w, (F.col("v.product_id") == F.col("w.product_id")) & (F.col("w.start_day") == F.col("v.end_day")))
     next_day = v.join(w, (F.col("v.product_id") == F.col("w.product_id")) & (F.col("w.start_day") == F.date_add(F.col("v.end_day"), 1)))
-    links = (
+    links = cut_lineage(
         same_day.filter(F.col("w.start_day") > F.col("v.start_day")).select(*link_cols)
         .unionByName(next_day.filter(F.col("w.start_day") > F.col("v.start_day")).select(*link_cols))
         .distinct()
-        .checkpoint(eager=True)
     )
     # State per version: (depth, last end) of the longest path starting there;
     # an open end counts as the latest.
-    state = versions.select(
-        "product_id", F.col("start_day").alias("node"), F.lit(1).alias("depth"), F.coalesce("end_day", far).alias("last_end")
-    ).checkpoint(eager=True)
+    state = cut_lineage(
+        versions.select("product_id", F.col("start_day").alias("node"), F.lit(1).alias("depth"), F.coalesce("end_day", far).alias("last_end"))
+    )
     for _ in range(max_rounds):
         via = links.join(state.withColumnRenamed("node", "dst"), ["product_id", "dst"]).select(
             "product_id", F.col("src").alias("node"), (F.col("depth") + 1).alias("depth"), "last_end"
         )
-        nxt = state.unionByName(via).groupBy("product_id", "node").agg(F.max(F.struct("depth", "last_end")).alias("_b")).select(
-            "product_id", "node", F.col("_b.depth").alias("depth"), F.col("_b.last_end").alias("last_end")
-        ).checkpoint(eager=True)
+        nxt = cut_lineage(
+            state.unionByName(via).groupBy("product_id", "node").agg(F.max(F.struct("depth", "last_end")).alias("_b")).select(
+                "product_id", "node", F.col("_b.depth").alias("depth"), F.col("_b.last_end").alias("last_end")
+            )
+        )
         changed = nxt.join(state, ["product_id", "node", "depth", "last_end"], "left_anti").limit(1).count()
         state = nxt
         if changed == 0:

@@ -47,3 +47,13 @@ def build_session(app_name: str = "shopfloor", master: str | None = None, **conf
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` (eagerly) into the shared folder and return the checkpointed copy.
+
+    The copy survives lost executors without recomputation and keeps the
+    plan of later steps short.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
