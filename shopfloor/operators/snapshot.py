@@ -43,6 +43,24 @@ REJECT_REASONS = ["missing_value", "slot_overflow", "date_not_in_calendar", "no_
 
 _BATCH = "_batch"
 
+# The stored fact is split into blocks of consecutive work-order ids. A load
+# touches the blocks of the orders in its batch (recent ids, plus the blocks of
+# late steps), so it reads and rewrites those blocks only; a block holds at most
+# this many orders, which bounds the size of every part.
+ORDERS_PER_BLOCK = 100_000
+BLOCK_COL = "order_block"
+
+
+def order_block(ref_col: str = "ref_number") -> Column:
+    """The block of a fact row, from the digits of its ``WO-`` key."""
+    return F.floor(F.substring(F.col(ref_col), 4, 40).cast("bigint") / F.lit(ORDERS_PER_BLOCK)).cast("int")
+
+
+def touched_blocks(steps: DataFrame) -> list[int]:
+    """Blocks of the orders in a batch of staged steps (one small number per block)."""
+    ids = F.col("work_order_id").cast("bigint")
+    return sorted(r[0] for r in steps.select(F.floor(ids / F.lit(ORDERS_PER_BLOCK)).cast("int")).distinct().collect())
+
 
 def step_is_complete() -> Column:
     return F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("actual_cost").isNotNull()

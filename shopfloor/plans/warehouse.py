@@ -37,7 +37,7 @@ from shopfloor.operators.scd import (
     scd2_insert_versions,
     version_as_of,
 )
-from shopfloor.operators.snapshot import continue_numbering, merge_steps, number_steps
+from shopfloor.operators.snapshot import BLOCK_COL, continue_numbering, merge_steps, number_steps, order_block, touched_blocks
 from shopfloor.schemas import DIM_PRODUCT, FACT_WORK_ORDER
 from shopfloor.session import scratch_path
 from shopfloor.sources.files import read_source, read_sources
@@ -405,10 +405,12 @@ def run_load(
     dim = attempt.write("dim_product", next_dim, sort_within=["product_number", "cost_start_date"])
     notify("dim_product")
 
-    prior = store.read("fact_work_order")
     steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
     steps = attempt.write("stage_steps", steps)
     notify("stage_steps")
+    # Only the fact blocks of the batch's orders are read, merged and rewritten.
+    blocks = touched_blocks(steps)
+    prior = store.read_latest_parts("fact_work_order", FACT_WORK_ORDER, BLOCK_COL, blocks)
 
     def keep_numbered(placed: DataFrame) -> DataFrame:
         numbered = attempt.write("numbered_steps", placed)
@@ -416,7 +418,8 @@ def run_load(
         return numbered
 
     fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=keep_numbered)
-    fact = attempt.write("fact_work_order", fact_rows, sort_within=["ref_number"])
+    attempt.write_parts("fact_work_order", fact_rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
+    fact = spark.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
     notify("fact_work_order")
     attempt.write("step_rejects", rejects)
     notify("step_rejects")
@@ -441,7 +444,11 @@ def run_load(
 
 
 def published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    df = WarehouseStore(spark, warehouse).read(table)
+    store = WarehouseStore(spark, warehouse)
+    if table == "fact_work_order":
+        df = store.read_latest_parts(table, FACT_WORK_ORDER, BLOCK_COL)
+    else:
+        df = store.read(table)
     if df is None:
         raise LookupError(f"nothing published under {warehouse}")
     return df
@@ -502,7 +509,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = scratch_path(spark, "warehouse")
     run_load(spark, source_dir, warehouse, FINAL_RUN_TS)
     store = WarehouseStore(spark, warehouse)
-    fact = store.read("fact_work_order")
+    fact = published(spark, warehouse, "fact_work_order")
     filled = sum(F.when(F.col(f"step{n}_name").isNotNull(), 1).otherwise(0) for n in range(1, 7))
     parts = [
         store.read("stage_steps").agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit("staged_steps")),
@@ -528,7 +535,7 @@ def out_of_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = scratch_path(spark, "warehouse")
     first = run_load(spark, source_dir, warehouse, FIRST_RUN_TS)
     run_load(spark, source_dir, warehouse, FINAL_RUN_TS)
-    before = spark.read.parquet(f"{first}/fact_work_order")
+    before = spark.read.schema(FACT_WORK_ORDER).parquet(f"{first}/fact_work_order")
     after = published(spark, warehouse, "fact_work_order")
     m = F.col("b.max_sequence_number").cast("int")
     prior_last = F.element_at(F.array(*[F.col(f"b.step{n}_start_date") for n in range(1, 7)]), m)

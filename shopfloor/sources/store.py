@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 COMMIT_TABLE = "watermarks"
 
 
+PARTS_SUFFIX = "__parts"
+
+
 def run_folder_name(run_ts: dt.datetime) -> str:
     return "run-" + run_ts.strftime("%Y%m%dT%H%M%S")
 
@@ -62,6 +65,30 @@ class WarehouseStore:
             return None
         return self.spark.read.parquet(f"{folder}/{table}")
 
+    def read_latest_parts(self, table: str, schema, part_col: str, parts=None) -> DataFrame | None:
+        """A partitioned table assembled from the newest committed copy of each part.
+
+        Runs that change only some parts of a large table write just those
+        parts plus a small list of the parts they wrote; the table is the
+        newest committed copy of every part. ``parts`` limits the read to some
+        parts (for a run that will rewrite only those).
+        """
+        committed = self.committed_attempts()
+        if not committed:
+            return None
+        lists = [f"{folder}/{table}{PARTS_SUFFIX}" for folder in committed]
+        listed = self.spark.read.schema(f"{part_col} int").parquet(*lists).withColumn(
+            "_folder", F.regexp_extract("_metadata.file_path", r"^(.*)/" + table + PARTS_SUFFIX + r"/[^/]+$", 1)
+        )
+        newest: dict[int, str] = {}
+        for row in listed.groupBy(part_col).agg(F.max("_folder").alias("_folder")).collect():
+            newest[row[part_col]] = row["_folder"]
+        wanted = sorted(newest if parts is None else set(parts) & set(newest))
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{newest[p]}/{table}/{part_col}={p}" for p in wanted]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def committed_runs(self) -> set[str]:
         """Names of the runs with at least one committed attempt."""
         return {f.rstrip("/").split("/")[-2] for f in self.committed_attempts()}
@@ -94,6 +121,27 @@ class RunAttempt:
         self.written.append(table)
         return self.spark.read.parquet(path)
 
+    def write_parts(self, table: str, df: DataFrame, part_col: str, sort_within: list[str] | None = None) -> list[int]:
+        """Write ``df`` partitioned by the integer ``part_col``; returns the parts written.
+
+        Each part goes to one task (parts are bounded in size by the caller's
+        choice of part column), so every part is one file. The list of parts
+        written goes next to the table, so readers can assemble the newest copy
+        of every part across runs without listing folders.
+        """
+        out = df.repartition(part_col)
+        if sort_within:
+            out = out.sortWithinPartitions(*sort_within)
+        path = f"{self.folder}/{table}"
+        out.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        written = self.spark.read.schema(f"{part_col} int").parquet(path)
+        parts = sorted(r[0] for r in written.select(part_col).distinct().collect())
+        self.spark.createDataFrame([(p,) for p in parts], f"{part_col} int").coalesce(1).write.mode("errorifexists").parquet(
+            f"{path}{PARTS_SUFFIX}"
+        )
+        self.written.append(table)
+        return parts
+
     def commit(self, marker: DataFrame) -> None:
         """Publish the attempt: its commit table (the watermarks) is the last thing written."""
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/{self.commit_table}")

@@ -185,16 +185,16 @@ def test_interrupted_run_is_invisible_and_retry_publishes(spark, sf_small):
     with pytest.raises(RuntimeError):
         warehouse.run_load(spark, sf_small, root, warehouse.FINAL_RUN_TS, on_table_written=stop)
     store = WarehouseStore(spark, root)
-    assert store.published_folder() is None and store.read("fact_work_order") is None
+    assert store.published_folder() is None and store.read("watermarks") is None
     warehouse.run_load(spark, sf_small, root, warehouse.FINAL_RUN_TS)
-    fact = store.read("fact_work_order")
+    fact = warehouse.published(spark, root, "fact_work_order")
     reference = warehouse.load_work_order_fact(spark, sf_small)
     assert fact.exceptAll(reference).count() == 0 and reference.exceptAll(fact).count() == 0
     marks = {r.feed: r.last_load_at for r in store.read("watermarks").collect()}
     assert marks == {"work_order": T(2021, 1, 1), "product_cost": T(2021, 1, 1), "date": T(2021, 1, 1)}
     # A rerun over an empty window (same run time) adds nothing.
     warehouse.run_load(spark, sf_small, root, warehouse.FINAL_RUN_TS)
-    again = store.read("fact_work_order")
+    again = warehouse.published(spark, root, "fact_work_order")
     assert again.exceptAll(fact).count() == 0 and fact.exceptAll(again).count() == 0
 
 
