@@ -17,14 +17,15 @@ from shopfloor.operators.aggregates import histogram_percentiles, top_k_per_grou
 from shopfloor.operators.dates import month_ends
 from shopfloor.operators.relational import broadcast_if_bounded, flatten_hierarchy
 from shopfloor.operators.routing import (
+    ROUTING_RULES,
     dedupe_rows,
     latest_step_versions,
     quarantined_routing,
     routing_rule_flags,
-    valid_routing,
 )
 from shopfloor.operators.scd import version_as_of
-from shopfloor.schemas import ROUTING_COLUMNS
+from shopfloor.schemas import ROUTING_COLUMNS, SOURCE_SCHEMAS
+from shopfloor.session import scratch_path
 from shopfloor.sources.files import read_source, read_sources
 
 # Month ends covered by the monthly snapshots: January 2011 to December 2020.
@@ -62,9 +63,26 @@ def _flagged(spark, source_dir):
     return routing_rule_flags(src["routing"], src["work_order"], src["work_center"])
 
 
+def run_routing_ingest(spark: SparkSession, source_dir: str, target: str) -> tuple[str, str]:
+    """Validate routing once and write the clean and the quarantine table.
+
+    Rows are flagged and de-duplicated in one pass and written partitioned by
+    validity, so ``<target>/routing/valid=true`` is the clean table (all
+    routing columns unchanged) and ``valid=false`` the quarantine, each row
+    with the sorted names of the rules it breaks. Returns both folders.
+    """
+    flagged = _flagged(spark, source_dir)
+    reasons = F.array_sort(F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROUTING_RULES]), lambda x: x.isNotNull()))
+    rows = flagged.select(*ROUTING_COLUMNS, reasons.alias("reasons")).distinct().withColumn("valid", F.size("reasons") == 0)
+    rows.write.partitionBy("valid").parquet(f"{target}/routing")
+    return f"{target}/routing/valid=true", f"{target}/routing/valid=false"
+
+
 def ingest_routing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct routing rows that pass validation (the clean routing table)."""
-    return valid_routing(_flagged(spark, source_dir))
+    """Distinct routing rows that pass validation, read back from the written clean table."""
+    clean, _ = run_routing_ingest(spark, source_dir, scratch_path(spark, "ingest"))
+    schema = SOURCE_SCHEMAS["routing"]
+    return spark.read.schema(schema).parquet(clean).select(*ROUTING_COLUMNS)
 
 
 def routing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
