@@ -808,3 +808,93 @@ SELECT product_number, cost_start_date,
        (SELECT max(product_key) FROM stored_dim) + row_number() OVER (ORDER BY product_number, cost_start_date) AS product_key
 FROM inserted
 """
+
+_COST_CHANGE_CTES = """
+valid_change AS (
+    SELECT product_id, effective_at, new_standard_cost, min(change_id) AS change_id
+    FROM cost_change
+    WHERE new_standard_cost IS NOT NULL AND new_standard_cost >= 0
+      AND product_id IN (SELECT product_id FROM product)
+    GROUP BY product_id, effective_at, new_standard_cost
+),
+change_chain AS (
+    SELECT *, lead(effective_at) OVER (PARTITION BY product_id ORDER BY effective_at, change_id) AS next_at
+    FROM valid_change
+),
+first_change AS (SELECT product_id, min(effective_at) AS first_at FROM valid_change GROUP BY product_id),
+new_history AS (
+    SELECT h.product_id, h.start_date,
+           CASE WHEN h.end_date IS NULL AND f.first_at IS NOT NULL THEN f.first_at ELSE h.end_date END AS end_date,
+           h.standard_cost,
+           CASE WHEN h.end_date IS NULL AND f.first_at IS NOT NULL THEN f.first_at ELSE h.modified_at END AS modified_at
+    FROM cost_history h LEFT JOIN first_change f USING (product_id)
+    UNION ALL
+    SELECT product_id, effective_at, next_at, new_standard_cost, COALESCE(next_at, effective_at) FROM change_chain
+)"""
+
+RECORD_COST_CHANGE_SQL = "WITH " + _COST_CHANGE_CTES + "\nSELECT * FROM new_history"
+
+PREVIEW_LOAD_SQL = _with(
+    _product_stage("1900-01-01", "2021-01-01"),
+    _FULL_DIM_CTE,
+    _COST_CHANGE_CTES,
+    _product_stage("2021-01-01", "2021-03-02", "stage_two")
+    .replace("prod AS", "prod2 AS")
+    .replace("FROM prod pr", "FROM prod2 pr")
+    .replace("stage_rows", "stage_rows2")
+    .replace("cost_history h", "new_history h"),
+) + """
+, inserted AS (
+    SELECT s.product_number, s.product_name, COALESCE(s.subcategory_name, 'None') AS subcategory_name,
+           COALESCE(s.category_name, 'None') AS category_name, s.cost_start_date,
+           COALESCE(s.cost_end_date, DATE '9999-01-01') AS cost_end_date, s.standard_cost
+    FROM stage_two s
+    WHERE NOT EXISTS (SELECT 1 FROM full_dim d WHERE d.product_number = s.product_number AND d.cost_start_date = s.cost_start_date)
+),
+keyed AS (
+    SELECT (SELECT max(product_key) FROM full_dim) + row_number() OVER (ORDER BY product_number, cost_start_date) AS product_key, *
+    FROM inserted
+),
+closed AS (
+    SELECT d.product_key, s.cost_end_date AS new_end
+    FROM full_dim d JOIN stage_two s ON d.product_number = s.product_number AND d.cost_start_date = s.cost_start_date
+    WHERE s.cost_end_date <> d.cost_end_date
+),
+next_dim AS (
+    SELECT d.product_key, d.product_number, d.product_name, d.subcategory_name, d.category_name, d.cost_start_date,
+           COALESCE(c.new_end, d.cost_end_date) AS cost_end_date, d.standard_cost
+    FROM full_dim d LEFT JOIN closed c USING (product_key)
+    UNION ALL
+    SELECT product_key, product_number, product_name, subcategory_name, category_name, cost_start_date, cost_end_date, standard_cost
+    FROM keyed
+)
+SELECT * FROM next_dim
+WHERE product_number IN (
+    SELECT p.product_number FROM cost_change c JOIN product p USING (product_id)
+    WHERE c.new_standard_cost IS NOT NULL AND c.new_standard_cost >= 0)
+"""
+
+CONTINUE_NUMBERING_SQL = _with(
+    _product_stage("1900-01-01", "2016-07-01"),
+    _FULL_DIM_CTE,
+    _STEP_STAGE_CTE.format(mark="1900-01-01", run_ts="2016-07-01"),
+    _RANKED_STEPS_CTE,
+    _STEP_STAGE_CTE.format(mark="2016-07-01", run_ts="2021-01-01").replace("step_stage AS", "batch_stage AS"),
+) + """
+, stored AS (
+    SELECT o.ref_number, max(r.slot) AS stored_max
+    FROM ranked r JOIN opened o USING (ref_number)
+    WHERE r.slot <= 6 AND r.in_cal
+    GROUP BY o.ref_number
+),
+batch AS (
+    SELECT *, 'WO-' || work_order_id AS ref_number,
+           row_number() OVER (PARTITION BY work_order_id
+                              ORDER BY start_date, operation_sequence, end_date, step_name, planned_cost, actual_cost) AS rk
+    FROM batch_stage
+    WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND actual_cost IS NOT NULL
+)
+SELECT b.ref_number, b.operation_sequence, b.step_name, b.start_date, b.end_date, b.planned_cost, b.actual_cost,
+       CAST(COALESCE(s.stored_max, 0) + b.rk AS INT) AS slot, CAST(COALESCE(s.stored_max, 0) AS INT) AS stored_max
+FROM batch b LEFT JOIN stored s USING (ref_number)
+"""
