@@ -898,3 +898,72 @@ SELECT b.ref_number, b.operation_sequence, b.step_name, b.start_date, b.end_date
        CAST(COALESCE(s.stored_max, 0) + b.rk AS INT) AS slot, CAST(COALESCE(s.stored_max, 0) AS INT) AS stored_max
 FROM batch b LEFT JOIN stored s USING (ref_number)
 """
+
+INCREMENTAL_FACT_SQL = _with(
+    *_TWO_RUN_DIM_CTES,
+    "\nfull_dim AS (SELECT * FROM stored_dim)",
+    _STEP_STAGE_CTE.format(mark="1900-01-01", run_ts="2016-07-01"),
+    _RANKED_STEPS_CTE,
+    _STEP_STAGE_CTE.format(mark="2016-07-01", run_ts="2021-01-01").replace("step_stage AS", "batch_stage AS"),
+) + f"""
+, filled_one AS (
+    SELECT r.ref_number, o.product_key, r.slot, r.step_name, r.start_date, r.end_date, r.planned_cost, r.actual_cost
+    FROM ranked r JOIN opened o USING (ref_number)
+    WHERE r.slot <= 6 AND r.in_cal
+),
+stored AS (SELECT ref_number, max(slot) AS stored_max, max(product_key) AS product_key FROM filled_one GROUP BY ref_number),
+closed AS (
+    SELECT d.product_key, s.cost_end_date AS new_end
+    FROM stored_dim d JOIN stage_two s ON d.product_number = s.product_number AND d.cost_start_date = s.cost_start_date
+    WHERE s.cost_end_date <> d.cost_end_date
+),
+dim_two AS (
+    SELECT d.product_key, d.product_number, d.cost_start_date, COALESCE(c.new_end, d.cost_end_date) AS cost_end_date
+    FROM stored_dim d LEFT JOIN closed c USING (product_key)
+    UNION ALL
+    SELECT (SELECT max(product_key) FROM stored_dim) + row_number() OVER (ORDER BY product_number, cost_start_date),
+           product_number, cost_start_date, cost_end_date
+    FROM inserted
+),
+batch AS (
+    SELECT *, 'WO-' || work_order_id AS ref_number,
+           row_number() OVER (PARTITION BY work_order_id
+                              ORDER BY start_date, operation_sequence, end_date, step_name, planned_cost, actual_cost) AS rk,
+           (start_date BETWEEN DATE '2010-01-01' AND DATE '2021-01-01'
+            AND end_date BETWEEN DATE '2010-01-01' AND DATE '2021-01-01') AS in_cal
+    FROM batch_stage
+    WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND actual_cost IS NOT NULL
+),
+placed AS (
+    SELECT b.*, COALESCE(s.stored_max, 0) + b.rk AS slot, s.ref_number IS NOT NULL AS has_row, s.product_key AS stored_key
+    FROM batch b LEFT JOIN stored s USING (ref_number)
+),
+opened_two AS (
+    SELECT p.ref_number, arg_max(d.product_key, d.cost_start_date) AS product_key
+    FROM placed p JOIN dim_two d
+      ON d.product_number = p.product_number AND p.start_date BETWEEN d.cost_start_date AND d.cost_end_date
+    WHERE NOT p.has_row AND p.slot = 1 AND p.in_cal
+    GROUP BY p.ref_number
+),
+filled_two AS (
+    SELECT p.ref_number, COALESCE(p.stored_key, o.product_key) AS product_key, p.slot, p.step_name, p.start_date,
+           p.end_date, p.planned_cost, p.actual_cost
+    FROM placed p LEFT JOIN opened_two o USING (ref_number)
+    WHERE (p.has_row OR o.ref_number IS NOT NULL) AND p.slot <= 6 AND p.in_cal
+),
+all_filled AS (SELECT * FROM filled_one UNION ALL SELECT * FROM filled_two)
+SELECT ref_number, max(product_key) AS product_key,
+       {_slot_select_sql()},
+       CAST(sum(date_diff('day', start_date, end_date)) AS INT) AS total_lag,
+       CAST(max(slot) AS SMALLINT) AS max_sequence_number
+FROM all_filled
+GROUP BY ref_number
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = INCREMENTAL_FACT_SQL[: INCREMENTAL_FACT_SQL.index("\nSELECT ref_number, max(product_key)")] + """
+SELECT f2.ref_number, CAST(f2.slot AS INT) AS slot, f2.start_date, f1.start_date AS prior_last_start
+FROM filled_two f2
+JOIN stored s USING (ref_number)
+JOIN filled_one f1 ON f1.ref_number = s.ref_number AND f1.slot = s.stored_max
+WHERE f2.start_date < f1.start_date
+"""
