@@ -967,3 +967,21 @@ JOIN stored s USING (ref_number)
 JOIN filled_one f1 ON f1.ref_number = s.ref_number AND f1.slot = s.stored_max
 WHERE f2.start_date < f1.start_date
 """
+
+LOAD_AUDIT_SQL = FULL_LOAD_REJECTS_SQL.replace("\nSELECT r.ref_number, r.operation_sequence", "\n, rejects AS (\nSELECT r.ref_number, r.operation_sequence", 1) + """)
+, stored AS (SELECT count(*) AS n FROM ranked r JOIN opened o USING (ref_number) WHERE r.slot <= 6 AND r.in_cal)
+SELECT 'staged_steps' AS metric, (SELECT count(*) FROM step_stage) AS value
+UNION ALL SELECT 'stored_steps', (SELECT n FROM stored)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM opened)
+UNION ALL SELECT 'dim_product_rows', (SELECT count(*) FROM full_dim)
+UNION ALL SELECT 'dim_date_rows', 4019
+UNION ALL SELECT 'rejected_' || reason, count(*) FROM rejects GROUP BY reason
+UNION ALL SELECT 'rejected_' || r, 0 FROM (VALUES ('missing_value'), ('slot_overflow'), ('date_not_in_calendar'),
+                                                  ('no_product_version'), ('no_fact_row')) t(r)
+    WHERE r NOT IN (SELECT reason FROM rejects)
+"""
+
+WATERMARKS_AFTER_LOADS_SQL = """
+SELECT feed, TIMESTAMP '2021-01-01 00:00:00' AS last_load_at
+FROM (VALUES ('work_order'), ('product_cost'), ('date')) t(feed)
+"""

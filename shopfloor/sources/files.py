@@ -72,3 +72,10 @@ def ingest_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL: row and declared column counts of every source table.
+INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(SOURCE_SCHEMAS[name].fields)} AS INT) AS column_count FROM {name}"
+    for name in SOURCE_TABLES
+)
