@@ -131,6 +131,8 @@ def test_same_day_versions_are_a_primary_key_violation(spark):
 
 
 def test_record_cost_change_chains_requests(spark):
+    # Made-up history and requests: a repeated open row, a repeated request,
+    # a NULL and a negative cost, and a request for an unknown product.
     history = spark.createDataFrame(
         [(1, T(2015, 1, 1), None, Decimal("5"), T(2015, 1, 1)), (1, T(2015, 1, 1), None, Decimal("5"), T(2015, 1, 1))], SOURCE_SCHEMAS["cost_history"]
     )
@@ -203,3 +205,11 @@ def test_failed_check_publishes_nothing(spark):
         from shopfloor.operators.quality import assert_clean
 
         assert_clean({"duplicate": spark.createDataFrame([(1,)], "x int")})
+
+
+def test_fact_totals_agree_with_its_slots(spark, sf_small):
+    fact = warehouse.load_work_order_fact(spark, sf_small)
+    lags = sum(F.coalesce(F.col(f"step{n}_lag").cast("int"), F.lit(0)) for n in range(1, 7))
+    highest = F.greatest(*[F.when(F.col(f"step{n}_name").isNotNull(), F.lit(n)) for n in range(1, 7)])
+    bad = fact.filter((F.col("total_lag") != lags) | (F.col("max_sequence_number") != highest) | F.col("step1_name").isNull())
+    assert bad.count() == 0

@@ -35,7 +35,8 @@ def dim_df(spark, rows):
 
 @pytest.fixture
 def dim(spark):
-    # Product P-811 has one open placeholder version (key 2), HL-U509-R two versions.
+    # Made-up dimension for the tests: product P-811 has one open placeholder
+    # version (key 2), HL-U509-R two versions.
     return dim_df(
         spark,
         [
@@ -47,6 +48,7 @@ def dim(spark):
 
 
 def test_new_order_opens_with_two_steps(spark, dim):
+    # Made-up steps of one order at one work center.
     steps = steps_df(
         spark,
         [
