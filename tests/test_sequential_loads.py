@@ -70,3 +70,18 @@ def test_streamed_dimension_equals_one_load_per_change_day(spark, sf_small):
     ordered = sorted(got, key=lambda r: r["product_key"])
     days_in_key_order = [first_day[(r["product_number"], r["cost_start_date"])] for r in ordered]
     assert days_in_key_order == sorted(days_in_key_order)
+
+
+def test_restarted_streams_apply_no_batch_twice(spark, sf_small, tmp_path):
+    root = str(tmp_path / "fact")
+    first = feeds.run_fact_stream(spark, sf_small, root)
+    # Same state, same checkpoint: nothing new arrives, nothing changes.
+    again = feeds.run_fact_stream(spark, sf_small, root)
+    # Same state, a lost checkpoint: every micro-batch is replayed and skipped.
+    replayed = feeds.run_fact_stream(spark, sf_small, root, checkpoint=str(tmp_path / "fresh-checkpoint"))
+    for other in (again, replayed):
+        assert spark_fact_rows(other) == spark_fact_rows(first)
+    dim_root = str(tmp_path / "dim")
+    dim = feeds.run_dimension_stream(spark, sf_small, dim_root)
+    dim_replayed = feeds.run_dimension_stream(spark, sf_small, dim_root, checkpoint=str(tmp_path / "fresh-dim-checkpoint"))
+    assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, dim_replayed.collect()))
