@@ -8,6 +8,7 @@ before anything is published.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,18 +65,17 @@ def check_domain(rows: DataFrame, max_lengths: Mapping[str, int] | None = None,
     return rows.filter(cond)
 
 
-def assert_clean(checks: Mapping[str, DataFrame]) -> None:
+def assert_clean(checks: Mapping[str, DataFrame], parallel: int = 8) -> None:
     """Raise if any check returns a row.
 
-    Every check is cut to its first row and the checks are unioned, so all of
-    them run as one job and only the names of failed checks reach the driver.
+    Each check only asks for its first row, and the independent checks are
+    submitted concurrently, so the cluster runs them side by side; only the
+    names of failed checks reach the driver.
     """
     if not checks:
         return
-    probes = [df.limit(1).select(F.lit(name).alias("check")) for name, df in checks.items()]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    failed = sorted({r.check for r in union.collect()})
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(checks)))) as pool:
+        found = dict(zip(checks, pool.map(lambda df: df.limit(1).count() > 0, checks.values())))
+    failed = sorted(name for name, hit in found.items() if hit)
     if failed:
         raise ConstraintViolation("constraint check(s) failed: " + ", ".join(failed))
