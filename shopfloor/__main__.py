@@ -25,6 +25,7 @@ def _job(name: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run a load or a job."""
     parser = argparse.ArgumentParser(prog="python -m shopfloor")
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load", help="publish one warehouse run")

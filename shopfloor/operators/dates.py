@@ -56,6 +56,7 @@ def month_ends(spark: SparkSession, first: dt.date, last: dt.date, name: str = "
 
 
 def calendar_is_broadcastable(start: dt.date, end: dt.date) -> bool:
+    """Whether a calendar with these bounds is small enough to ship to every task."""
     return (end - start).days + 1 <= MAX_BROADCAST_DAYS
 
 

@@ -55,6 +55,7 @@ def read_marks(watermarks: DataFrame) -> dict[str, dt.datetime]:
 
 
 def mark_of(marks: dict[str, dt.datetime], feed: str) -> dt.datetime:
+    """One feed's mark from the control table; an unknown feed raises."""
     if feed not in marks:
         raise UnknownFeedError(f"unknown feed {feed!r}")
     return marks[feed]

@@ -84,6 +84,7 @@ def routing_rule_flags(
 
 
 def any_rule(cols=ROUTING_RULES) -> Column:
+    """True when a flagged routing row breaks at least one rule."""
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c)

@@ -63,6 +63,7 @@ def touched_blocks(steps: DataFrame) -> list[int]:
 
 
 def step_is_complete() -> Column:
+    """A staged step can be numbered only with a start, an end and an actual cost."""
     return F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("actual_cost").isNotNull()
 
 

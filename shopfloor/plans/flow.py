@@ -28,11 +28,13 @@ MAX_DENSE_NODES = 5_000
 
 
 def started_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of every routing step that has started, with its ordering columns."""
     steps = latest_step_versions(read_source(spark, source_dir, "routing"), FLOW_ORDER)
     return steps.filter(F.col("actual_start_date").isNotNull()).select("work_order_id", *FLOW_ORDER)
 
 
 def numbered_steps(steps: DataFrame) -> DataFrame:
+    """Steps numbered ``n`` = 1, 2, ... within their work order in flow order (skew-safe)."""
     return sequence_number(steps, ["work_order_id"], FLOW_ORDER, "n")
 
 

@@ -123,6 +123,7 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_deliveries(routing: DataFrame, threshold_days: int = 30) -> DataFrame:
+    """Deliveries stamped more than ``threshold_days`` after their step finished."""
     delay = days_between("actual_end_date", "modified_at")
     return routing.filter(F.col("actual_end_date").isNotNull() & (delay > threshold_days)).select(
         "work_order_id", "operation_sequence", "actual_end_date", "modified_at", delay.cast("int").alias("delay_days")

@@ -185,6 +185,7 @@ def extract_steps_rows(
 
 
 def empty_dimension(spark: SparkSession) -> DataFrame:
+    """A product dimension with no rows, the state before the first load."""
     return spark.createDataFrame([], DIM_PRODUCT)
 
 
@@ -193,11 +194,13 @@ def _sources(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame
 
 
 def staged_products(spark, source_dir, mark=FULL_LOAD_MARK, run_ts=FINAL_RUN_TS, src=None) -> DataFrame:
+    """The product stage of the window ``(mark, run_ts]`` read from ``source_dir``."""
     src = src or _sources(spark, source_dir, PRODUCT_SOURCES)
     return extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], mark, run_ts)
 
 
 def staged_steps(spark, source_dir, mark=FULL_LOAD_MARK, run_ts=FINAL_RUN_TS, src=None) -> DataFrame:
+    """The step stage of the window ``(mark, run_ts]`` read from ``source_dir``."""
     src = src or _sources(spark, source_dir, STEP_SOURCES)
     return extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], mark, run_ts)
 
@@ -444,6 +447,7 @@ def run_load(
 
 
 def published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """A table of the warehouse's published state (the fact assembled from its blocks)."""
     store = WarehouseStore(spark, warehouse)
     if table == "fact_work_order":
         df = store.read_latest_parts(table, FACT_WORK_ORDER, BLOCK_COL)

@@ -20,6 +20,7 @@ class SourceSchemaError(ValueError):
 
 
 def source_path(source_dir: str, name: str) -> str:
+    """Where the source table ``name`` lives: ``<source_dir>/<name>.parquet``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

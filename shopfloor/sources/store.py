@@ -29,6 +29,7 @@ PARTS_SUFFIX = "__parts"
 
 
 def run_folder_name(run_ts: dt.datetime) -> str:
+    """Folder name of a run; names sort in run order."""
     return "run-" + run_ts.strftime("%Y%m%dT%H%M%S")
 
 
