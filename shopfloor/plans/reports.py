@@ -335,13 +335,13 @@ def location_utilization_month(spark: SparkSession, source_dir: str) -> DataFram
 
 def order_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's routing cost against its quantity at the standard cost valid when it started."""
-    from shopfloor.plans.warehouse import full_dimension
+    from shopfloor.plans.warehouse import dimension_versions
 
     src = read_sources(spark, source_dir, ["work_order", "routing", "product", "cost_history", "subcategory", "category"])
     per_order = latest_step_versions(src["routing"], COSTS).groupBy("work_order_id").agg(
         F.sum("planned_cost").alias("planned_total"), F.sum("actual_cost").alias("actual_total")
     )
-    dim = full_dimension(spark, source_dir, src=src)
+    dim = dimension_versions(spark, source_dir, src=src)
     orders = src["work_order"].join(src["product"].select("product_id", "product_number"), "product_id", "left").select(
         "work_order_id", "order_qty", "product_number", as_day("start_date").alias("start_day")
     )

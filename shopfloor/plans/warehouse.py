@@ -212,6 +212,16 @@ def full_dimension(spark, source_dir, run_ts=FINAL_RUN_TS, src=None) -> DataFram
     return dim
 
 
+def dimension_versions(spark, source_dir, run_ts=FINAL_RUN_TS, src=None) -> DataFrame:
+    """The versions of a first load's product dimension, without surrogate keys.
+
+    For lookups that need validity periods and costs but not keys; it skips the
+    key assignment (range partitioning and its checkpoint).
+    """
+    stage = staged_products(spark, source_dir, FULL_LOAD_MARK, run_ts, src)
+    return scd2_insert_versions(empty_dimension(spark), stage)
+
+
 # --- (spark, source_dir) jobs of the product dimension --------------------------
 
 
@@ -238,9 +248,9 @@ def load_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_dimension(spark, source_dir)
 
 
-def _two_run_dimension_inputs(spark, source_dir):
+def _two_run_dimension_inputs(spark, source_dir, keyed=False):
     src = _sources(spark, source_dir, PRODUCT_SOURCES)
-    stored = full_dimension(spark, source_dir, FIRST_RUN_TS, src)
+    stored = (full_dimension if keyed else dimension_versions)(spark, source_dir, FIRST_RUN_TS, src)
     stage = staged_products(spark, source_dir, FIRST_RUN_TS, FINAL_RUN_TS, src)
     return stored, stage
 
@@ -259,14 +269,14 @@ def scd2_close_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assign_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys of the second run's new versions, continuing after the stored maximum."""
-    stored, stage = _two_run_dimension_inputs(spark, source_dir)
+    stored, stage = _two_run_dimension_inputs(spark, source_dir, keyed=True)
     keyed = assign_surrogate_keys(scd2_insert_versions(stored, stage), max_key(stored))
     return keyed.select("product_number", "cost_start_date", "product_key")
 
 
 def current_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's version valid at the end of the data period (latest start wins)."""
-    dim = full_dimension(spark, source_dir)
+    dim = dimension_versions(spark, source_dir)
     at = F.lit(PERIOD_END)
     valid = dim.filter((F.col("cost_start_date") <= at) & (at <= F.col("cost_end_date")))
     best = valid.groupBy("product_number").agg(
@@ -284,7 +294,7 @@ def current_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each work order, the product version valid on the order's start date."""
     src = _sources(spark, source_dir, ["work_order", *PRODUCT_SOURCES])
-    dim = full_dimension(spark, source_dir, src=src)
+    dim = dimension_versions(spark, source_dir, src=src)
     orders = src["work_order"].join(src["product"].select("product_id", "product_number"), "product_id", "inner").select(
         "work_order_id", "product_number", as_day("start_date").alias("start_day")
     )
@@ -300,7 +310,7 @@ def monthly_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     The month ends are a generated 120-row table (bounded by construction),
     so it is broadcast and joined to the dimension with a range condition.
     """
-    dim = full_dimension(spark, source_dir)
+    dim = dimension_versions(spark, source_dir)
     ends = F.broadcast(month_ends(spark, dt.date(2011, 1, 1), dt.date(2020, 12, 1)))
     valid = dim.join(ends, F.col("month_end").between(F.col("cost_start_date"), F.col("cost_end_date")), "inner")
     best = valid.groupBy("product_number", "month_end").agg(F.max(F.struct("cost_start_date", "standard_cost")).alias("_v"))
