@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -407,35 +408,45 @@ def run_load(
     attempt = store.begin(run_ts)
     notify = on_table_written or (lambda name: None)
 
-    calendar = attempt.write("dim_date", date_dimension(spark, CALENDAR_START, CALENDAR_END))
-    notify("dim_date")
+    def written(name: str, df: DataFrame, sort_within=None) -> DataFrame:
+        out = attempt.write(name, df, sort_within)
+        notify(name)
+        return out
+
+    def product_dimension() -> DataFrame:
+        stored_dim = store.read("dim_product")
+        if stored_dim is None:
+            stored_dim = empty_dimension(spark)
+        stage = extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], product_mark, run_ts)
+        next_dim, _, _ = load_dimension(stored_dim, stage)
+        return written("dim_product", next_dim, ["product_number", "cost_start_date"])
+
+    def step_stage() -> DataFrame:
+        steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
+        return written("stage_steps", steps)
+
+    # The calendar, the product dimension and the step stage do not depend on
+    # each other: their jobs are submitted together and run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        calendar_f = pool.submit(written, "dim_date", date_dimension(spark, CALENDAR_START, CALENDAR_END))
+        dim_f = pool.submit(product_dimension)
+        steps_f = pool.submit(step_stage)
+    calendar, dim, steps = calendar_f.result(), dim_f.result(), steps_f.result()
 
-    stored_dim = store.read("dim_product")
-    if stored_dim is None:
-        stored_dim = empty_dimension(spark)
-    stage = extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], product_mark, run_ts)
-    next_dim, _, _ = load_dimension(stored_dim, stage)
-    dim = attempt.write("dim_product", next_dim, sort_within=["product_number", "cost_start_date"])
-    notify("dim_product")
-
-    steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
-    steps = attempt.write("stage_steps", steps)
-    notify("stage_steps")
     # Only the fact blocks of the batch's orders are read, merged and rewritten.
     blocks = touched_blocks(steps)
     prior = store.read_latest_parts("fact_work_order", FACT_WORK_ORDER, BLOCK_COL, blocks)
+    fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=lambda placed: written("numbered_steps", placed))
+
+    def fact_table() -> DataFrame:
+        attempt.write_parts("fact_work_order", fact_rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
+        notify("fact_work_order")
+        return spark.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
 
-    def keep_numbered(placed: DataFrame) -> DataFrame:
-        numbered = attempt.write("numbered_steps", placed)
-        notify("numbered_steps")
-        return numbered
-
-    fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=keep_numbered)
-    attempt.write_parts("fact_work_order", fact_rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
-    fact = spark.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
-    notify("fact_work_order")
-    attempt.write("step_rejects", rejects)
-    notify("step_rejects")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_f = pool.submit(fact_table)
+        rejects_f = pool.submit(written, "step_rejects", rejects)
+    fact, _ = fact_f.result(), rejects_f.result()
 
     date_cols = [f"step{n}_{r}_date_id" for n in range(1, slots + 1) for r in ("start", "end")]
     assert_clean(
