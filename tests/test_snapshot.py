@@ -207,3 +207,28 @@ def test_batches_applied_in_one_pass_equal_sequential_loads(spark, dim):
     assert spark_fact_rows(fact) == expected
     stored = sum(len([1 for n in range(1, 7) if getattr(r, f"step{n}_name") is not None]) for r in fact.collect())
     assert stored + rejects.count() == len(rows)
+
+
+def _as_dicts(rows):
+    keys = ["work_order_id", "product_number", "operation_sequence", "step_name", "start_date", "end_date", "planned_cost", "actual_cost"]
+    return [dict(zip(keys, [str(r[0]), *r[1:6], Decimal(r[6]), Decimal(r[7])])) for r in rows]
+
+
+def test_batches_on_top_of_a_stored_fact_equal_sequential_loads(spark, dim):
+    rng = random.Random(29)
+    first_days = [D(2020, 1, d) for d in range(1, 4)]
+    later_days = [D(2020, 2, d) for d in range(1, 6)]
+    first_rows = _random_steps(rng, list(range(1, 30)), first_days, 250)
+    later_rows = _random_steps(rng, list(range(1, 40)), later_days, 300)
+    prior, _ = merge_steps(None, steps_df(spark, first_rows), dim, batch_col="modified_date")
+    fact, rejects = merge_steps(prior, steps_df(spark, later_rows), dim, batch_col="modified_date")
+    dim_rows = [r.asDict() for r in dim.collect()]
+    batches = [_as_dicts([r for r in rows if r[8] == day]) for rows, days in ((first_rows, first_days), (later_rows, later_days)) for day in days]
+    assert spark_fact_rows(fact) == fact_rows(apply_batches(batches, [dim_rows] * len(batches)))
+
+
+def test_fact_does_not_depend_on_partitioning(spark, dim):
+    rows = _random_steps(random.Random(5), list(range(1, 20)), [D(2020, 1, 1)], 200)
+    steps = steps_df(spark, rows)
+    results = [spark_fact_rows(merge_steps(None, steps.repartition(n), dim)[0]) for n in (1, 7)]
+    assert results[0] == results[1]
