@@ -213,3 +213,23 @@ def test_fact_totals_agree_with_its_slots(spark, sf_small):
     highest = F.greatest(*[F.when(F.col(f"step{n}_name").isNotNull(), F.lit(n)) for n in range(1, 7)])
     bad = fact.filter((F.col("total_lag") != lags) | (F.col("max_sequence_number") != highest) | F.col("step1_name").isNull())
     assert bad.count() == 0
+
+
+def test_interrupted_second_run_leaves_the_first_published(spark, sf_small):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "warehouse")
+    first_folder = warehouse.run_load(spark, sf_small, root, warehouse.FIRST_RUN_TS)
+
+    def stop(table):
+        if table == "numbered_steps":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        warehouse.run_load(spark, sf_small, root, warehouse.FINAL_RUN_TS, on_table_written=stop)
+    store = WarehouseStore(spark, root)
+    assert store.published_folder().endswith(first_folder)
+    marks = {r.feed: r.last_load_at for r in store.read("watermarks").collect()}
+    assert set(marks.values()) == {warehouse.FIRST_RUN_TS}
+    warehouse.run_load(spark, sf_small, root, warehouse.FINAL_RUN_TS)
+    retried = warehouse.published(spark, root, "fact_work_order")
+    straight = warehouse.incremental_warehouse_load(spark, sf_small)
+    assert retried.exceptAll(straight).count() == 0 and straight.exceptAll(retried).count() == 0
