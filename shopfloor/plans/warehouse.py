@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.expressions import BIG_BANG_DATE, as_day, fill_none
@@ -318,6 +318,25 @@ def monthly_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     return best.select("product_number", "month_end", F.col("_v.standard_cost").alias("standard_cost"))
 
 
+def dimension_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension versions whose validity overlaps the next version of the same product.
+
+    On the shared days a point-in-time lookup has to choose (the later start
+    wins), so the overlaps size that ambiguity. Versions of a product are few,
+    so the ordered scan per product is short.
+    """
+    dim = dimension_versions(spark, source_dir)
+    w = Window.partitionBy("product_number").orderBy("cost_start_date")
+    nxt = dim.withColumn("next_start_date", F.lead("cost_start_date").over(w))
+    return nxt.filter(F.col("next_start_date") <= F.col("cost_end_date")).select(
+        "product_number",
+        "cost_start_date",
+        "cost_end_date",
+        "next_start_date",
+        (F.datediff("cost_end_date", "next_start_date") + 1).alias("overlap_days"),
+    )
+
+
 def changed_since_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routing rows changed after 2016-07-01 and no later than 2018-01-01."""
     routing = read_source(spark, source_dir, "routing")
@@ -1010,3 +1029,14 @@ WATERMARKS_AFTER_LOADS_SQL = """
 SELECT feed, TIMESTAMP '2021-01-01 00:00:00' AS last_load_at
 FROM (VALUES ('work_order'), ('product_cost'), ('date')) t(feed)
 """
+
+DIMENSION_VERSION_OVERLAPS_SQL = _with(_product_stage("1900-01-01", "2021-01-01"), _FULL_DIM_CTE) + """
+, n AS (
+    SELECT product_number, cost_start_date, cost_end_date,
+           lead(cost_start_date) OVER (PARTITION BY product_number ORDER BY cost_start_date) AS next_start_date
+    FROM full_dim
+)
+SELECT product_number, cost_start_date, cost_end_date, next_start_date,
+       CAST(date_diff('day', next_start_date, cost_end_date) + 1 AS INT) AS overlap_days
+FROM n WHERE next_start_date <= cost_end_date
+"""
