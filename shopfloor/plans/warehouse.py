@@ -517,6 +517,18 @@ def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFram
     return published(spark, _two_runs(spark, source_dir), "fact_work_order")
 
 
+def incremental_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps the second of two runs (mid-2016, then 2021) did not store, with the reason.
+
+    Read back from the ``step_rejects`` table that run published, so the
+    report shows exactly what the load wrote.
+    """
+    warehouse = scratch_path(spark, "warehouse")
+    run_load(spark, source_dir, warehouse, FIRST_RUN_TS)
+    second = run_load(spark, source_dir, warehouse, FINAL_RUN_TS)
+    return spark.read.parquet(f"{second}/step_rejects")
+
+
 def watermarks_after_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The control table after the two runs."""
     return published(spark, _two_runs(spark, source_dir), "watermarks")
@@ -1040,3 +1052,26 @@ SELECT product_number, cost_start_date, cost_end_date, next_start_date,
        CAST(date_diff('day', next_start_date, cost_end_date) + 1 AS INT) AS overlap_days
 FROM n WHERE next_start_date <= cost_end_date
 """
+
+INCREMENTAL_LOAD_REJECTS_SQL = INCREMENTAL_FACT_SQL[: INCREMENTAL_FACT_SQL.index("\nSELECT ref_number, max(product_key)")] + """
+, first_version_two AS (
+    SELECT p.ref_number, arg_max(d.product_key, d.cost_start_date) AS product_key
+    FROM placed p JOIN dim_two d
+      ON d.product_number = p.product_number AND p.start_date BETWEEN d.cost_start_date AND d.cost_end_date
+    WHERE p.slot = 1
+    GROUP BY p.ref_number
+)
+SELECT p.ref_number, p.operation_sequence, p.step_name, p.start_date, p.end_date, CAST(p.slot AS INT) AS slot,
+       CASE WHEN p.slot > 6 THEN 'slot_overflow'
+            WHEN NOT p.in_cal THEN 'date_not_in_calendar'
+            WHEN p.slot = 1 AND v.product_key IS NULL THEN 'no_product_version'
+            ELSE 'no_fact_row' END AS reason
+FROM placed p
+LEFT JOIN opened_two o USING (ref_number)
+LEFT JOIN first_version_two v USING (ref_number)
+WHERE NOT ((p.has_row OR o.ref_number IS NOT NULL) AND p.slot <= 6 AND p.in_cal)
+UNION ALL
+SELECT 'WO-' || work_order_id, operation_sequence, step_name, start_date, end_date, CAST(NULL AS INT), 'missing_value'
+FROM batch_stage
+WHERE start_date IS NULL OR end_date IS NULL OR actual_cost IS NULL
+"""
