@@ -6,13 +6,14 @@ enough differences leave some segment equal, or different by one element. Each
 size band has its own number of segments, some of which also tolerate one
 difference: they index the segment and all it becomes by deleting one element.
 The split between the two kinds is chosen by estimated cost. Documents that
-share a signature form candidate groups, and inside them similarity is computed
-exactly.
+share a signature are candidates. A bound from small sketches leaves those that
+may be similar, and among them similarity is computed exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -40,12 +41,13 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 def allocate(least: int, difference: int) -> tuple[int, int, int]:
     """Segments that tolerate one difference, segments that must be equal, and spare tolerance.
 
-    Equal empty segments prove nothing, so some tolerance is added for the
-    empty ones that sets of ``least`` elements are expected to have.
+    Equal empty segments prove nothing, so tolerance is added for the empty ones
+    that nearly all sets of ``least`` elements stay below.
     """
     if not difference:
         return 0, 1, 0
-    spare = math.ceil((difference + 1) * math.exp(-least / (difference + 1)))
+    empty = (difference + 1) * math.exp(-least / (difference + 1))
+    spare = math.ceil(empty + 3 * math.sqrt(empty))
     total, best = difference + 1 + spare, (math.inf, 0)
     for loose in range(total // 2 + 1):
         size = least / (total - loose)
@@ -71,7 +73,6 @@ def schemes(size: int, percent: int) -> list[tuple[int, int, int, int]]:
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets share at least one if their similarity is ``percent`` or more."""
     out = [np.zeros(0, np.uint64)]
-    bare = False
     for band, loose, tight, spare in schemes(len(grams), percent):
         n = loose + tight
         segment = (mix(grams + np.uint64(band + 1)) % np.uint64(n)).astype(np.int64)
@@ -85,35 +86,80 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         out.append(mix(sums[present] + place[present]))
         one_less = (segment < loose) & (counts[segment] > 1)
         out.append(mix(sums[segment[one_less]] - grams[one_less] + place[segment[one_less]]))
-        bare |= 2 * int((counts[:loose] < 2).sum()) + int((counts[loose:] < 1).sum()) > spare
-    if bare:  # so many empty segments that only they may be equal: similar sets then share one of their smallest n-grams
-        out.append(mix(grams[: len(grams) - (len(grams) * percent + 99) // 100 + 1] + np.uint64(1)))
+        if 2 * int((counts[:loose] < 2).sum()) + int((counts[loose:] < 1).sum()) > spare:
+            # Only empty segments may be equal. Similar sets then share one of their smallest n-grams.
+            out.append(mix(grams[: len(grams) - (len(grams) * percent + 99) // 100 + 1] + np.uint64(band + 1)))
     return np.concatenate(out)
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of the first one that it is linked to, directly or through others."""
-    _, gram = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(gram, kind="stable")
-    posted, ends = owner[order], np.cumsum(np.bincount(gram))
-    starts, of_set = np.concatenate(([0], ends[:-1])), np.split(gram, np.cumsum(sizes)[:-1])
-    root = np.full(len(sets), -1)
-    for first in range(len(sets)):
+def _reached(n: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` items the number of the first one from which it is reached over similar items."""
+    root = np.full(n, -1)
+    for first in range(n):
         todo = [first] if root[first] < 0 else []
         root[todo] = first
         while todo:
-            k = todo.pop()
-            lengths = ends[of_set[k]] - starts[of_set[k]]
-            at = np.arange(lengths.sum()) + np.repeat(starts[of_set[k]] - (np.cumsum(lengths) - lengths), lengths)
-            common = np.bincount(posted[at], minlength=len(sets))
-            new = np.flatnonzero((root < 0) & (100 * common >= percent * (sizes + sizes[k] - common)))
+            new = np.flatnonzero(similar(todo.pop()) & (root < 0))
             root[new] = first
             todo += new.tolist()
     return root
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """The size of a set and how many of its elements fall into each of 256 bins, up to 255."""
+    counts = np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 255)
+    return np.array([len(grams)], np.uint32).tobytes() + counts.astype(np.uint8).tobytes()
+
+
+def _possibly_linked(sketches: list[bytes], percent: int) -> np.ndarray:
+    """Groups by a bound: two sets differ in at least as many elements as the counts of their bins."""
+    table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+    sizes, bins = table[:, :4].copy().view(np.uint32)[:, 0].astype(np.int64), table[:, 4:].astype(np.int16)
+
+    def similar(k: int) -> np.ndarray:
+        differ = np.abs(bins - bins[k]).sum(axis=1)
+        return differ * (100 + percent) <= (sizes + sizes[k]) * (100 - percent)
+
+    return _reached(len(sketches), similar)
+
+
+def _linked(sets: list[bytes], percent: int) -> np.ndarray:
+    """Groups by exact similarity. Common elements are counted by way of the sets that hold each."""
+    grams = [np.frombuffer(x, np.uint64) for x in sets]
+    _, gram = np.unique(np.concatenate(grams), return_inverse=True)
+    sizes = np.array([len(g) for g in grams])
+    holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(gram, kind="stable")]
+    ends = np.cumsum(np.bincount(gram))
+    starts, of_set = np.concatenate(([0], ends[:-1])), np.split(gram, np.cumsum(sizes)[:-1])
+
+    def similar(k: int) -> np.ndarray:
+        lengths = ends[of_set[k]] - starts[of_set[k]]
+        at = np.arange(lengths.sum()) + np.repeat(starts[of_set[k]] - (np.cumsum(lengths) - lengths), lengths)
+        common = np.bincount(holder[at], minlength=len(sets))
+        return 100 * common >= percent * (sizes + sizes[k] - common)
+
+    return _reached(len(sets), similar)
+
+
+def _within_groups(members: DataFrame, data: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Edges ``a``-``b`` that ``compare`` finds among the nodes of each group.
+
+    ``members`` has ``group`` and ``node``, ``data`` has ``node`` and ``data``.
+    Groups of more than ``GROUP_PIECE`` nodes are cut into pieces and every pair
+    of pieces is compared in a task of its own.
+    """
+    pieces = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_PIECE).cast("int").alias("pieces")).filter("pieces > 0")
+    placed = members.join(pieces, "group").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
+    paired = placed.join(data, "node").select("group", "node", "data", "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
+
+    def edges(table: pa.Table) -> pa.Table:
+        root = compare(table["data"].to_pylist())
+        linked = root != np.arange(len(root))
+        return pa.table({"a": table["node"].filter(pa.array(linked)), "b": table["node"].take(pa.array(root[linked]))})
+
+    return paired.groupBy("group", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")).applyInArrow(edges, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``.
 
@@ -140,38 +186,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         known = sharing.repeated(np.concatenate(signed), parts, answered)
         nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0].view(np.int64)) if len(s) else None for s in sets]
         seen: set[int | None] = {None}
-        shared, grams = [], []
+        shared, grams, sketches = [], [], []
         for node, s, x in zip(nodes, sets, signed, strict=True):
             x = x[sharing.among(x, known)] if node not in seen else x[:0]
             seen.add(node)
             shared.append(x.view(np.int64))
             grams.append(s.tobytes() if len(x) else None)
+            sketches.append(sketch(s) if len(x) else None)
         return pa.table(
-            {"_id": table["_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes, pa.int64()), "signatures": pa.array(shared, pa.list_(pa.int64())), "grams": pa.array(grams, pa.binary())}
+            {"_id": table["_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes, pa.int64()), "signatures": pa.array(shared, pa.list_(pa.int64())), "grams": pa.array(grams, pa.binary()), "sketch": pa.array(sketches, pa.binary())}
         )
 
     answered = sharing.answers(by_block.applyInArrow(send, sharing.MESSAGE))
     id_type = docs.schema[id_col].dataType.simpleString()
     path = scratch_path(spark, "ngram-sets")
-    schema = f"_id {id_type}, n_shingles long, node long, signatures array<long>, grams binary"
+    schema = f"_id {id_type}, n_shingles long, node long, signatures array<long>, grams binary, sketch binary"
     by_block.cogroup(answered.groupBy("block")).applyInArrow(describe, schema).write.parquet(path)
     described = spark.read.schema(schema).parquet(path)
 
     signed = described.select("node", F.explode("signatures").alias("signature")).distinct()
-    first = signed.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last")
-    near = connected_components(signed.join(first, "signature").select("a", F.col("node").alias("b")))
-
-    def verify(key: tuple, table: pa.Table) -> pa.Table:
-        root = _linked([np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()], percent)
-        return pa.table({"a": table["node"], "b": table["node"].take(pa.array(root))})
-
-    pieces = near.groupBy("component").agg(F.ceil(F.count("*") / GROUP_PIECE).cast("int").alias("pieces"))
-    grams = described.filter("grams is not null").select("node", "grams").dropDuplicates(["node"])
-    placed = grams.join(near.join(pieces, "component"), "node").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other")
-    pairs = placed.select("node", "grams", "component", "piece", other).withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
-    links = pairs.groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
-    linked = connected_components(links)
+    first = signed.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last")).filter("group < last")
+    # Sets that share a signature meet in the group of the smallest set that has it.
+    members = signed.join(first, "signature").select("group", "node").distinct()
+    distinct = described.filter("grams is not null").dropDuplicates(["node"])
+    possible = _within_groups(members, distinct.select("node", F.col("sketch").alias("data")), lambda x: _possibly_linked(x, percent))
+    near = connected_components(possible).select(F.col("component").alias("group"), "node")
+    linked = connected_components(_within_groups(near, distinct.select("node", F.col("grams").alias("data")), lambda x: _linked(x, percent)))
 
     classes = described.select("_id", "n_shingles", "node").join(linked, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classes.groupBy("class").agg(F.min("_id").alias("smallest"))
