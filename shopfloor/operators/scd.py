@@ -139,8 +139,8 @@ def version_as_of(
 
     Validity is inclusive at both ends. The candidate search is an equi-join on
     the natural key with the range as a residual condition, reduced per row by
-    ``max(struct(start, ...))``; the reduction groups by the join key too, so
-    it reuses the join's partitioning instead of shuffling again. Rows without
+    ``max(struct(start, ...))``. The reduction groups by the row alone, so the
+    join stands by itself and a frequent key can be split. Rows without
     a valid version get NULLs. ``id_cols`` must identify a row.
     """
     extra = [c for c in take if c != "cost_start_date"]
@@ -152,7 +152,7 @@ def version_as_of(
     )
     r = rows.select(*id_cols, F.col(key).alias("_rk"), F.col(at_col).alias("_at"))
     cand = r.join(d, (F.col("_rk") == F.col("_k")) & F.col("_at").between(F.col("_s"), F.col("_e")), "inner")
-    best = cand.groupBy(*id_cols, "_rk").agg(F.max(F.struct("_s", *[f"_t_{c}" for c in extra])).alias("_v"))
+    best = cand.groupBy(*id_cols).agg(F.max(F.struct("_s", *[f"_t_{c}" for c in extra])).alias("_v"))
     picked = [F.col(f"_v._t_{c}").alias(c) for c in extra]
     if "cost_start_date" in take:
         picked.append(F.col("_v._s").alias("cost_start_date"))

@@ -14,6 +14,8 @@ on that small matrix once Spark has counted it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,7 @@ from shopfloor.operators.windows import sequence_number
 from shopfloor.sources.files import read_source
 
 FLOW_ORDER = ["actual_start_date", "operation_sequence", "location_id"]
-# Largest number of work centers whose chain is solved as a dense matrix.
-MAX_DENSE_NODES = 5_000
+MOST_REPETITIONS = 1_000_000
 
 
 def started_steps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,41 +79,74 @@ def _edge_counts(spark: SparkSession, source_dir: str, with_end: bool) -> list[t
             "to_location", F.lit(None).cast("bigint")
         )
         counts = counts.unionByName(last)
-    rows = counts.collect()
-    nodes = {r.from_location for r in rows} | {r.to_location for r in rows if r.to_location is not None}
-    if len(nodes) > MAX_DENSE_NODES:
-        raise ValueError(f"{len(nodes)} work centers exceed the dense chain limit {MAX_DENSE_NODES}")
-    return [tuple(r) for r in rows]
+    return [tuple(r) for r in counts.collect()]
+
+
+def _fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, change: Callable[[np.ndarray], float], tol: float) -> np.ndarray:
+    """Repeat ``step`` until the change is below ``tol``; an answer that does not settle is an error."""
+    for _ in range(MOST_REPETITIONS):
+        new = step(start)
+        if change(new - start) < tol:
+            return new
+        start = new
+    raise ArithmeticError(f"the chain has not settled after {MOST_REPETITIONS} repetitions")
+
+
+def flow_shares(edges: list[tuple], damping: float = 0.85, tol: float = 1e-12) -> dict[int, float]:
+    """Rank of each node of weighted edges (from, to, count)."""
+    if not edges:
+        return {}
+    nodes, ends = np.unique([e[:2] for e in edges], return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    count = np.array([e[2] for e in edges], float)
+    n, out = len(nodes), np.bincount(a, count, len(nodes))
+    weight = count / out[a]
+
+    def step(r: np.ndarray) -> np.ndarray:
+        return (1 - damping) / n + damping * (np.bincount(b, r[a] * weight, n) + r[out == 0].sum() / n)
+
+    return dict(zip(nodes.tolist(), _fixed_point(step, np.full(n, 1.0 / n), lambda d: np.abs(d).sum(), tol).tolist(), strict=True))
+
+
+def expected_steps(edges: list[tuple], tol: float = 1e-12) -> dict[int, float]:
+    """Expected further steps from each node of edges (from, to or None for the end, count), where finite."""
+    if not edges:
+        return {}
+    nodes = np.unique([x for e in edges for x in e[:2] if x is not None])
+    n = len(nodes)
+    a = np.searchsorted(nodes, [e[0] for e in edges])
+    last = np.array([e[1] is None for e in edges])
+    count = np.array([e[2] for e in edges], float)
+    total = np.bincount(a, count, n)
+    ends = np.bincount(a[last], minlength=n) > 0
+    a, weight = a[~last], (count / total[a])[~last]
+    b = np.searchsorted(nodes, [e[1] for e in edges if e[1] is not None])
+
+    def leading_to(goal: np.ndarray) -> np.ndarray:
+        while True:
+            grown = goal | (np.bincount(a[goal[b]], minlength=n) > 0)
+            if (grown == goal).all():
+                return goal
+            goal = grown
+
+    finite = ~leading_to(~leading_to(ends))
+    ahead = np.bincount(a, weight, n)
+
+    def step(e: np.ndarray) -> np.ndarray:
+        return np.where(finite, ahead + np.bincount(a, weight * e[b], n), 0.0)
+
+    found = _fixed_point(step, np.zeros(n), lambda d: np.abs(d).max(), tol)
+    return {int(node): float(e) for node, e, ok in zip(nodes, found, finite, strict=True) if ok}
 
 
 def work_center_flow_rank(spark: SparkSession, source_dir: str, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Long-run share of flow through each work center (PageRank over hand-overs).
 
-    Spark counts the hand-overs over all routing; the chain itself has one
-    row and column per work center (a fixed, small set), so the power
-    iteration runs on that matrix.
+    Spark counts the hand-overs over all routing; the repetition runs over the
+    distinct pairs of work centers, a fixed and small set.
     """
-    edges = _edge_counts(spark, source_dir, with_end=False)
-    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
-    idx = {n: i for i, n in enumerate(nodes)}
-    n = len(nodes)
-    if n == 0:
-        return spark.createDataFrame([], "location_id bigint, flow_rank double")
-    p = np.zeros((n, n))
-    for a, b, c in edges:
-        p[idx[a], idx[b]] += c
-    out = p.sum(axis=1)
-    dangling = out == 0
-    p[~dangling] /= out[~dangling, None]
-    p[dangling] = 1.0 / n
-    r = np.full(n, 1.0 / n)
-    for _ in range(100_000):
-        nxt = (1 - damping) / n + damping * (r @ p)
-        change = np.abs(nxt - r).sum()
-        r = nxt
-        if change < tol:
-            break
-    return spark.createDataFrame([(int(node), float(r[idx[node]])) for node in nodes], "location_id bigint, flow_rank double")
+    shares = flow_shares(_edge_counts(spark, source_dir, with_end=False), damping, tol)
+    return spark.createDataFrame(list(shares.items()), "location_id bigint, flow_rank double")
 
 
 def expected_remaining_steps(spark: SparkSession, source_dir: str, tol: float = 1e-12) -> DataFrame:
@@ -122,46 +156,8 @@ def expected_remaining_steps(spark: SparkSession, source_dir: str, tol: float =
     Centers from which the end is not reached with certainty have an infinite
     expectation and are left out; the others are solved by repetition from 0.
     """
-    edges = _edge_counts(spark, source_dir, with_end=True)
-    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges if b is not None})
-    idx = {n: i for i, n in enumerate(nodes)}
-    n = len(nodes)
-    if n == 0:
-        return spark.createDataFrame([], "location_id bigint, expected_steps double")
-    q = np.zeros((n, n))
-    ends = np.zeros(n)
-    for a, b, c in edges:
-        if b is None:
-            ends[idx[a]] += c
-        else:
-            q[idx[a], idx[b]] += c
-    total = q.sum(axis=1) + ends
-    q = np.divide(q, total[:, None], out=np.zeros_like(q), where=total[:, None] > 0)
-    # Centers that can reach the end at all.
-    reach = ends > 0
-    while True:
-        grown = reach | ((q > 0) & reach[None, :]).any(axis=1)
-        if (grown == reach).all():
-            break
-        reach = grown
-    # Centers that can reach a center that never ends are infinite too.
-    stuck = ~reach
-    while True:
-        grown = stuck | ((q > 0) & stuck[None, :]).any(axis=1)
-        if (grown == stuck).all():
-            break
-        stuck = grown
-    finite = ~stuck
-    e = np.zeros(n)
-    step = q.sum(axis=1)
-    for _ in range(10_000_000):
-        nxt = np.where(finite, step + q @ np.where(finite, e, 0.0), 0.0)
-        change = np.abs(nxt - e).max()
-        e = nxt
-        if change < tol:
-            break
-    rows = [(int(node), float(e[idx[node]])) for node in nodes if finite[idx[node]]]
-    return spark.createDataFrame(rows, "location_id bigint, expected_steps double")
+    steps = expected_steps(_edge_counts(spark, source_dir, with_end=True), tol)
+    return spark.createDataFrame(list(steps.items()), "location_id bigint, expected_steps double")
 
 
 # --- reference SQL -------------------------------------------------------------------

@@ -161,7 +161,7 @@ def cluster_work_orders_by_route(spark: SparkSession, source_dir: str, k: int =
     and the features' headline values.
     """
     src = read_sources(spark, source_dir, ["routing", "work_order", "work_center"])
-    steps = latest_step_versions(src["routing"], ["actual_start_date"]).join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
+    steps = latest_step_versions(src["routing"], ["actual_start_date"])
     centers = sorted(r.location_id for r in src["work_center"].select("location_id").distinct().collect())
     s, e = as_day("actual_start_date"), as_day("actual_end_date")
     plausible = (e >= s) & s.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)) & e.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
@@ -171,7 +171,7 @@ def cluster_work_orders_by_route(spark: SparkSession, source_dir: str, k: int =
         F.coalesce(F.avg(d), F.lit(0.0)).alias("mean_days"),
         F.coalesce(F.max(d), F.lit(0)).cast("double").alias("max_days"),
     ] + [F.avg((F.col("location_id") == c).cast("double")).alias(f"share_{c}") for c in centers]
-    per_order = steps.groupBy("work_order_id").agg(*aggs)
+    per_order = steps.groupBy("work_order_id").agg(*aggs).join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
     cols = ["steps", "mean_days", "max_days"] + [f"share_{c}" for c in centers]
     pipeline = Pipeline(
         stages=[

@@ -133,7 +133,7 @@ def cost_period_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return nxt.select("product_id", "start_day", "end_day", F.explode(checks).alias("anomaly")).filter(F.col("anomaly").isNotNull())
 
 
-def cost_version_chain_depth(spark: SparkSession, source_dir: str, max_rounds: int = 64) -> DataFrame:
+def cost_version_chain_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chains of cost versions, each ending where the next begins, with their lengths.
 
     Links are two equi-joins (next start on the end day, or the day after), so
@@ -164,7 +164,7 @@ def cost_version_chain_depth(spark: SparkSession, source_dir: str, max_rounds: i
     state = cut_lineage(
         versions.select("product_id", F.col("start_day").alias("node"), F.lit(1).alias("depth"), F.coalesce("end_day", far).alias("last_end"))
     )
-    for _ in range(max_rounds):
+    while True:
         via = links.join(state.withColumnRenamed("node", "dst"), ["product_id", "dst"]).select(
             "product_id", F.col("src").alias("node"), (F.col("depth") + 1).alias("depth"), "last_end"
         )

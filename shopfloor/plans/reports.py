@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from shopfloor.functions.expressions import as_day, days_between, fill_none, month_start
 from shopfloor.operators.aggregates import histogram_percentiles, top_k_per_group
@@ -80,9 +81,11 @@ def run_routing_ingest(spark: SparkSession, source_dir: str, target: str) -> tup
 
 def ingest_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct routing rows that pass validation, read back from the written clean table."""
-    clean, _ = run_routing_ingest(spark, source_dir, scratch_path(spark, "ingest"))
-    schema = SOURCE_SCHEMAS["routing"]
-    return spark.read.schema(schema).parquet(clean).select(*ROUTING_COLUMNS)
+    target = scratch_path(spark, "ingest")
+    run_routing_ingest(spark, source_dir, target)
+    # Read by the parent folder: a run without valid rows writes no folder for them.
+    schema = StructType([*SOURCE_SCHEMAS["routing"].fields, StructField("valid", BooleanType())])
+    return spark.read.schema(schema).parquet(f"{target}/routing").filter("valid").select(*ROUTING_COLUMNS)
 
 
 def routing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def late_deliveries(routing: DataFrame, threshold_days: int = 30) -> DataFrame:
 def work_order_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per work order: done and open steps, first start, last end, busy and elapsed days."""
     src = read_sources(spark, source_dir, ["routing", "work_order"])
-    rows = dedupe_rows(src["routing"]).join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
+    rows = dedupe_rows(src["routing"])
     done = _both_dates()
     start, end = as_day("actual_start_date"), as_day("actual_end_date")
     out = rows.groupBy("work_order_id").agg(
@@ -146,7 +149,9 @@ def work_order_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.when(done, end)).alias("last_end"),
         F.sum(F.when(done, F.datediff(end, start))).cast("bigint").alias("busy_days"),
     )
-    return out.withColumn("elapsed_days", F.datediff("last_end", "first_start"))
+    # Joined after the aggregation, which leaves one row per order, however many steps it has.
+    known = out.join(src["work_order"].select("work_order_id"), "work_order_id", "left_semi")
+    return known.withColumn("elapsed_days", F.datediff("last_end", "first_start"))
 
 
 def step_durations_by_location(spark: SparkSession, source_dir: str) -> DataFrame:

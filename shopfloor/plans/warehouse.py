@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.expressions import BIG_BANG_DATE, as_day, fill_none
 from shopfloor.operators import incremental as inc
-from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START, date_dimension, month_ends
+from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START, date_dimension
 from shopfloor.operators.quality import (
     ConstraintViolation,
     assert_clean,
@@ -308,12 +308,14 @@ def product_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product's standard cost at each month end of 2011-2020.
 
-    The month ends are a generated 120-row table (bounded by construction),
-    so it is broadcast and joined to the dimension with a range condition.
+    Each version lists the months that it covers within the period, so nothing
+    is joined.
     """
-    dim = dimension_versions(spark, source_dir)
-    ends = F.broadcast(month_ends(spark, dt.date(2011, 1, 1), dt.date(2020, 12, 1)))
-    valid = dim.join(ends, F.col("month_end").between(F.col("cost_start_date"), F.col("cost_end_date")), "inner")
+    first = F.greatest("cost_start_date", F.lit(dt.date(2011, 1, 1)))
+    last = F.least("cost_end_date", F.lit(dt.date(2020, 12, 31)))
+    months = F.when(first <= last, F.sequence(F.trunc(first, "month"), last, F.expr("interval 1 month")))
+    listed = dimension_versions(spark, source_dir).withColumn("month_end", F.explode(F.transform(months, F.last_day)))
+    valid = listed.filter(F.col("month_end") <= F.col("cost_end_date"))
     best = valid.groupBy("product_number", "month_end").agg(F.max(F.struct("cost_start_date", "standard_cost")).alias("_v"))
     return best.select("product_number", "month_end", F.col("_v.standard_cost").alias("standard_cost"))
 
@@ -327,13 +329,13 @@ def dimension_version_overlaps(spark: SparkSession, source_dir: str) -> DataFram
     """
     dim = dimension_versions(spark, source_dir)
     w = Window.partitionBy("product_number").orderBy("cost_start_date")
-    nxt = dim.withColumn("next_start_date", F.lead("cost_start_date").over(w))
+    nxt = dim.withColumns({"next_start_date": F.lead("cost_start_date").over(w), "_next_end": F.lead("cost_end_date").over(w)})
     return nxt.filter(F.col("next_start_date") <= F.col("cost_end_date")).select(
         "product_number",
         "cost_start_date",
         "cost_end_date",
         "next_start_date",
-        (F.datediff("cost_end_date", "next_start_date") + 1).alias("overlap_days"),
+        (F.datediff(F.least("cost_end_date", "_next_end"), "next_start_date") + 1).alias("overlap_days"),
     )
 
 
@@ -1045,11 +1047,12 @@ FROM (VALUES ('work_order'), ('product_cost'), ('date')) t(feed)
 DIMENSION_VERSION_OVERLAPS_SQL = _with(_product_stage("1900-01-01", "2021-01-01"), _FULL_DIM_CTE) + """
 , n AS (
     SELECT product_number, cost_start_date, cost_end_date,
-           lead(cost_start_date) OVER (PARTITION BY product_number ORDER BY cost_start_date) AS next_start_date
+           lead(cost_start_date) OVER (PARTITION BY product_number ORDER BY cost_start_date) AS next_start_date,
+           lead(cost_end_date) OVER (PARTITION BY product_number ORDER BY cost_start_date) AS next_end_date
     FROM full_dim
 )
 SELECT product_number, cost_start_date, cost_end_date, next_start_date,
-       CAST(date_diff('day', next_start_date, cost_end_date) + 1 AS INT) AS overlap_days
+       CAST(date_diff('day', next_start_date, least(cost_end_date, next_end_date)) + 1 AS INT) AS overlap_days
 FROM n WHERE next_start_date <= cost_end_date
 """
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duckdb_rows
 from shopfloor.plans import approx, flow, models
@@ -54,16 +56,24 @@ def test_duration_quantiles_within_rank_error(spark, sf_oracle):
             assert (v < x).mean() <= q + 0.01 and (v <= x).mean() >= q - 0.01
 
 
-def test_audit_sample_is_reproducible_and_sized(spark, sf_oracle):
+def test_audit_sample_is_reproducible_and_sized(spark, sf_oracle, tmp_path):
     first = approx.sample_routing_audit(spark, sf_oracle)
-    second = approx.sample_routing_audit(spark, sf_oracle)
+    shutil.copy(f"{sf_oracle}/routing.parquet", tmp_path)
+    second = approx.sample_routing_audit(spark, str(tmp_path))
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     n = spark.read.parquet(f"{sf_oracle}/routing.parquet").count()
     got = first.count()
     assert abs(got - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
     share_all = spark.read.parquet(f"{sf_oracle}/routing.parquet").filter("work_order_id = 100000").count() / n
     share_sample = first.filter("work_order_id = 100000").count() / got
-    assert abs(share_sample - share_all) <= 0.02
+    assert abs(share_sample - share_all) <= 4 * math.sqrt(share_all * (1 - share_all) / got)
+
+
+def test_audit_sample_holds_the_standing_order_in_proportion(spark, data_root):
+    routing = spark.read.parquet(f"{data_root}/sf0.1/routing.parquet")
+    share = F.avg((F.col("work_order_id") == 100000).cast("double"))
+    sample = approx.sample_routing_audit(spark, f"{data_root}/sf0.1")
+    assert abs(sample.agg(share).first()[0] - routing.agg(share).first()[0]) <= 0.02
 
 
 def test_step_duration_model_beats_center_median(spark, sf_oracle):

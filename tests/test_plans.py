@@ -22,6 +22,7 @@ def physical(df) -> str:
         warehouse.load_work_order_fact,
         warehouse.fact_load_rejects,
         warehouse.number_steps_job,
+        warehouse.monthly_product_cost,
         reports.latest_step_versions_job,
         reports.step_durations_by_location,
         reports.location_busy_periods,
