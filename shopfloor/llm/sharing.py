@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+LEAST_BLOCKS = 8
 MESSAGE = "part int, block int, hashes binary"
 ANSWER = "part int, block int, bits binary"
 _SENT = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary())])
@@ -26,11 +27,10 @@ _ANSWERED = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("bits", pa.
 def in_blocks(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
     """Add ``block``, which spreads the documents over groups of about ``BLOCK_BYTES`` of text.
 
-    Returns the table and the number of blocks, at least two per shuffle partition.
+    Returns the table and the number of blocks, which follows from the text alone.
     """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = max(least, total // BLOCK_BYTES + 1)
+    n = max(LEAST_BLOCKS, total // BLOCK_BYTES + 1)
     return docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n)).cast("int")), n
 
 
