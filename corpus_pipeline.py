@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm import decontamination, language_id, mixing, ngram_join, personal_data
 from shopfloor.llm.queries import mixing_dimensions
-from shopfloor.session import scratch_path
+from shopfloor.operators.relational import broadcast_if_bounded
+from shopfloor.session import cut_lineage, scratch_path
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the ids in ``dropped``. A short list of ids goes to the documents, so that their texts stay in place."""
+    ids = broadcast_if_bounded(cut_lineage(dropped.select("doc_id")))
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -24,15 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Dat
 def one_of_similar(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
     groups = ngram_join.similar_documents(docs)
-    copies = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.filter("doc_id != component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
-    found = decontamination.find_benchmark_passages(docs, benchmark)
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, decontamination.find_benchmark_passages(docs, benchmark).filter("n_hit > 0"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

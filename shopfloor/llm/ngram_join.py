@@ -26,10 +26,10 @@ from shopfloor.llm.components import connected_components
 from shopfloor.llm.hashing import mix, window_hashes, word_hashes
 from shopfloor.session import scratch_path
 
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.25
 GROUP_PIECE = 500
 # Cost model: chance that unrelated documents agree on one n-gram, and what a false candidate costs in signatures.
-AGREE, FALSE_CANDIDATE = 0.1, 1000.0
+AGREE, FALSE_CANDIDATE = 0.1, 100.0
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -204,7 +204,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     by_block.cogroup(answered.groupBy("block")).applyInArrow(describe, schema).write.parquet(path)
     described = spark.read.schema(schema).parquet(path)
 
-    signed = described.select("node", F.explode("signatures").alias("signature")).distinct()
+    signed = described.select("node", F.explode("signatures").alias("signature"))
     first = signed.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last")).filter("group < last")
     # Sets that share a signature meet in the group of the smallest set that has it.
     members = signed.join(first, "signature").select("group", "node").distinct()
