@@ -1,6 +1,6 @@
 """Find benchmark passages in training documents with a full-text index per shard.
 
-A shard is one batch of documents. Words that no benchmark item uses cannot be
+A shard is one piece of a batch of documents, a few megabytes of text. Words that no benchmark item uses cannot be
 part of a match, so a shard is indexed as its runs of benchmark words that are
 long enough to hold a pattern; this loses no match. All patterns are then
 searched backwards at once, located, and merged to spans per document.
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.batches import in_pieces
 from shopfloor.llm.fm_index import FmIndex
 
 BENCHMARK_BLOCK_BYTES = 16 << 20
@@ -70,9 +71,7 @@ class Patterns:
 
 def _search(patterns: Patterns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the hits of these patterns to the ``hit`` masks and ``items`` of each document."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in in_pieces(batches):
         names = batch.schema.names
         docs = [fold_words(t) for t in batch.column(names.index("_text")).to_pylist()]
         starts = np.cumsum([0] + [len(d) + 1 for d in docs])

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.batches import in_pieces
 from shopfloor.llm.sampling import bounded_sample
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 LONGEST_GROUP = 4
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 200_000
 
 
 class WordScores(dict):
@@ -101,7 +102,7 @@ def identify(docs: DataFrame, model: WordScores, text_col: str = "text") -> Data
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = [model.predict(t) for t in batch.column("_text").to_pylist()]
             columns = {n: batch.column(n) for n in names}
             columns["lang_pred"] = pa.array([x for x, _ in found], pa.string())

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.batches import in_pieces
 from shopfloor.llm.sampling import bounded_sample
 
 _TOKENS = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
@@ -49,7 +50,7 @@ class Lexicon(dict):
         self.fixed = {w: _CODES[k] for k, words in CLASSES.items() for w in words.split()}
 
     def __missing__(self, token: str) -> str:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         if not token.isalpha():
             code = "|"
@@ -145,7 +146,7 @@ def score(docs: DataFrame, model: Grammar, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, to every document. Null and empty texts score as texts without a match."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             scores = pa.array([model.score(t) for t in batch.column("_text").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in names} | {"toxicity": scores})
 
