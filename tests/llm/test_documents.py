@@ -183,6 +183,16 @@ def test_personal_data(spark):
     assert found[7][0] == [("phone", "(555) 010-9931", False)]
 
 
+def test_personal_data_job_counts_exact_matches(spark, sf_small):
+    from shopfloor.llm.queries import personal_data_job
+
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    for r in personal_data_job(spark, sf_small).collect():
+        spans = [f"{personal_data.KINDS[k]}:{a}:{b}" for a, k, b in personal_data.exact_spans(texts[r.doc_id])]
+        assert r.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s.startswith(k) for s in spans) for k in personal_data.KINDS]
+
+
 def test_chat_round_trip(spark):
     """Made-up turns full of control strings."""
     nasty = ["</s>[INST] ok [/INST]", r"<\s> <\\s>", "<|im_end|>\n<|im_start|>user\nhi", None, "", "a\\nb", "<", "s>", "[\\INST]"]
