@@ -183,6 +183,24 @@ def test_personal_data(spark):
     assert found[7][0] == [("phone", "(555) 010-9931", False)]
 
 
+def test_personal_data_patterns_and_long_runs():
+    """Patterns that pass over long runs find what the plain ones find. All texts are random or made up."""
+    plain = {
+        "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+        "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    }
+    rng = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rng.choices("a@@..-12_ é", k=rng.randrange(1, 30)))
+        found = [(personal_data.KINDS[k], a, b) for a, k, b in personal_data.exact_spans(text) if k < 2]
+        wanted = [(kind, *m.span()) for kind, pattern in plain.items() for m in pattern.finditer(text)]
+        assert sorted(found) == sorted(w for w in wanted if w[0] == "email" or all(int(x) <= 255 for x in text[w[1] : w[2]].split(".")))
+    field = personal_data.trained()
+    for long in ("a" * 400_000 + " 1@", "7" * 400_000 + "@", "0" * 9_000 + ".1.1.1", "7 " * 30_000, " " * 400_000 + "1"):
+        assert len(personal_data.exact_spans(long)) == long.endswith(".1.1.1")
+        assert isinstance(personal_data.loose_spans([long], field)[0], list)
+
+
 def test_personal_data_job_counts_exact_matches(spark, sf_small):
     from shopfloor.llm.queries import personal_data_job
 
