@@ -10,8 +10,13 @@ PIECE_BYTES = 4 << 20
 
 
 def in_pieces(batches: Iterable[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes, so that Python objects made from them stay few."""
+    """The same rows in batches of about ``most`` bytes, so that Python objects made from them stay few.
+
+    Memory of a batch that is done goes back to the system, as the process lives on for later tasks.
+    """
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

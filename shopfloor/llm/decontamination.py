@@ -99,7 +99,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
             n_hit.append(int(bits.sum()))
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        rest = [(n, batch.column(n)) for n in batch.schema.names if n != "hit"]
+        rest = [(n, batch.column(n)) for n in batch.schema.names if n not in ("hit", "_text")]
         yield pa.RecordBatch.from_pydict(dict(rest) | {"n_hit": pa.array(n_hit, pa.int64()), "spans": pa.array(spans, kind)})
 
 
@@ -127,6 +127,8 @@ def find_benchmark_passages(
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         patterns = Patterns([tuple(r) for r in rows], window)
-        out = out.mapInArrow(lambda batches, p=patterns: _search(p, batches), out.schema)
+        if block < blocks - 1:
+            out = out.mapInArrow(lambda batches, p=patterns: _search(p, batches), out.schema)
     schema = f"`{id_col}` {id_type}, n_words long, items array<string>, n_hit long, spans array<struct<start: long, end: long>>"
-    return out.drop("_text").mapInArrow(_spans, schema)
+    # The last search and the merging share a process, so texts do not travel back.
+    return out.mapInArrow(lambda batches: _spans(_search(patterns, batches)), schema)

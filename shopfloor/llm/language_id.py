@@ -103,7 +103,7 @@ def identify(docs: DataFrame, model: WordScores, text_col: str = "text") -> Data
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            found = [model.predict(t) for t in batch.column("_text").to_pylist()]
+            found = [model.predict(t) for t in batch.column(text_col).to_pylist()]
             columns = {n: batch.column(n) for n in names}
             columns["lang_pred"] = pa.array([x for x, _ in found], pa.string())
             columns["lang_score"] = pa.array([x for _, x in found], pa.float64())
@@ -112,4 +112,4 @@ def identify(docs: DataFrame, model: WordScores, text_col: str = "text") -> Data
     kept = docs.drop("lang_pred", "lang_score")
     names = kept.columns
     schema = kept.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
-    return kept.withColumn("_text", F.col(text_col)).mapInArrow(predict, schema)
+    return kept.mapInArrow(predict, schema)

@@ -147,9 +147,9 @@ def score(docs: DataFrame, model: Grammar, text_col: str = "text") -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
-            scores = pa.array([model.score(t) for t in batch.column("_text").to_pylist()], pa.float64())
+            scores = pa.array([model.score(t) for t in batch.column(text_col).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in names} | {"toxicity": scores})
 
     kept = docs.drop("toxicity")
     names = kept.columns
-    return kept.withColumn("_text", F.col(text_col)).mapInArrow(scored, kept.withColumn("toxicity", F.lit(0.0)).schema)
+    return kept.mapInArrow(scored, kept.withColumn("toxicity", F.lit(0.0)).schema)
