@@ -259,13 +259,11 @@ def cost_variance_by_location_month(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
-def _order_categories(src) -> DataFrame:
+def _with_categories(orders: DataFrame, src) -> DataFrame:
+    """``orders`` with the category names of their products; orders of unknown products are left out."""
     flat = flatten_hierarchy(src["product"], src["subcategory"], src["category"])
-    return src["work_order"].select("work_order_id", "product_id").join(
-        flat.select("product_id", fill_none("subcategory_name").alias("subcategory_name"), fill_none("category_name").alias("category_name")),
-        "product_id",
-        "inner",
-    )
+    names = flat.select("product_id", fill_none("subcategory_name").alias("subcategory_name"), fill_none("category_name").alias("category_name"))
+    return orders.join(names, "product_id", "inner")
 
 
 def cost_variance_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,7 +277,7 @@ def cost_variance_by_category_year(spark: SparkSession, source_dir: str) -> Data
     per_order = steps.groupBy("work_order_id", F.year("actual_end_date").alias("year")).agg(
         F.count(F.lit(1)).alias("_steps"), F.sum("planned_cost").alias("_planned"), F.sum("actual_cost").alias("_actual")
     )
-    joined = per_order.join(_order_categories(src), "work_order_id", "inner")
+    joined = per_order.join(_with_categories(src["work_order"].select("work_order_id", "product_id"), src), "work_order_id", "inner")
     return joined.groupBy("category_name", "year").agg(
         F.countDistinct("work_order_id").alias("orders"),
         F.sum("_steps").cast("bigint").alias("steps"),
@@ -410,7 +408,7 @@ def on_time_rate_by_subcategory_year(spark: SparkSession, source_dir: str) -> Da
     """Share of closed work orders finished by their due date, per subcategory and year."""
     src = read_sources(spark, source_dir, ["work_order", "product", "subcategory", "category"])
     closed = src["work_order"].filter(F.col("end_date").isNotNull())
-    joined = closed.join(_order_categories(src).select("work_order_id", "subcategory_name"), "work_order_id", "inner")
+    joined = _with_categories(closed, src)
     on_time = as_day("end_date") <= as_day("due_date")
     out = joined.groupBy("subcategory_name", F.year("end_date").alias("year")).agg(
         F.count(F.lit(1)).alias("closed_orders"), F.count(F.when(on_time, 1)).alias("on_time_orders")
@@ -422,7 +420,7 @@ def monthly_kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed orders and scrap by year, month and category, with subtotals and a grand total."""
     src = read_sources(spark, source_dir, ["work_order", "product", "subcategory", "category"])
     closed = src["work_order"].filter(F.col("end_date").isNotNull())
-    joined = closed.join(_order_categories(src).select("work_order_id", "category_name"), "work_order_id", "inner")
+    joined = _with_categories(closed, src)
     rolled = joined.rollup(F.year("end_date").alias("year"), F.month("end_date").alias("month"), "category_name").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_qty").cast("bigint").alias("ordered_qty"),

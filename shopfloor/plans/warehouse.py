@@ -56,6 +56,11 @@ PERIOD_END = dt.date(2020, 12, 31)
 
 PRODUCT_SOURCES = ["product", "cost_history", "subcategory", "category"]
 STEP_SOURCES = ["routing", "work_order", "product", "work_center"]
+# Characters that the warehouse's text columns are meant to hold.
+STAGE_WIDTHS = {
+    "stage_product": {"product_number": 50, "product_name": 100, "subcategory_name": 50, "category_name": 50},
+    "stage_steps": {"work_order_id": 25, "product_number": 50, "step_name": 50},
+}
 LOAD_SOURCES = ["routing", "work_order", "product", "work_center", "cost_history", "subcategory", "category"]
 
 
@@ -401,6 +406,20 @@ def continue_numbering_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- published runs ------------------------------------------------------------
 
 
+def width_violations(stages: dict[str, DataFrame], run_ts: dt.datetime) -> DataFrame:
+    """Distinct staged texts longer than their column, with the number of staged rows that hold each."""
+    parts = []
+    for table, stage in stages.items():
+        texts = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("table_column"), F.col(c).alias("value"), F.lit(n).alias("most")) for c, n in STAGE_WIDTHS[table].items()])
+        parts.append(stage.select(F.explode(F.filter(texts, lambda t: F.char_length(t["value"]) > t["most"])).alias("t")).select("t.table_column", "t.value"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    counted = rows.groupBy("table_column", "value").agg(F.count(F.lit(1)).alias("staged_rows"))
+    at = F.lit(run_ts.isoformat()).cast("timestamp_ntz")
+    return counted.select(at.alias("run_ts"), "table_column", "value", F.char_length("value").cast("bigint").alias("size"), "staged_rows")
+
+
 def run_load(
     spark: SparkSession,
     source_dir: str,
@@ -439,7 +458,7 @@ def run_load(
         if stored_dim is None:
             stored_dim = empty_dimension(spark)
         stage = extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], product_mark, run_ts)
-        next_dim, _, _ = load_dimension(stored_dim, stage)
+        next_dim, _, _ = load_dimension(stored_dim, written("stage_product", stage))
         return written("dim_product", next_dim, ["product_number", "cost_start_date"])
 
     def step_stage() -> DataFrame:
@@ -464,10 +483,13 @@ def run_load(
         notify("fact_work_order")
         return spark.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # Texts too long for their columns are recorded and loaded all the same.
+    stages = {"stage_product": spark.read.parquet(f"{attempt.folder}/stage_product"), "stage_steps": steps}
+    with ThreadPoolExecutor(max_workers=3) as pool:
         fact_f = pool.submit(fact_table)
         rejects_f = pool.submit(written, "step_rejects", rejects)
-    fact, _ = fact_f.result(), rejects_f.result()
+        widths_f = pool.submit(written, "width_violations", width_violations(stages, run_ts))
+    fact, _, _ = fact_f.result(), rejects_f.result(), widths_f.result()
 
     date_cols = [f"step{n}_{r}_date_id" for n in range(1, slots + 1) for r in ("start", "end")]
     assert_clean(
@@ -531,11 +553,30 @@ def incremental_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{second}/step_rejects")
 
 
+def load_width_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Texts too long for their warehouse columns, as recorded by each of two runs (mid-2016, then 2021)."""
+    warehouse = scratch_path(spark, "warehouse")
+    runs = [run_load(spark, source_dir, warehouse, run_ts) for run_ts in (FIRST_RUN_TS, FINAL_RUN_TS)]
+    return spark.read.parquet(*(f"{folder}/width_violations" for folder in runs))
+
+
 def watermarks_after_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """The control table after the two runs."""
     return published(spark, _two_runs(spark, source_dir), "watermarks")
 
 
+def inconsistent_lags(fact: DataFrame) -> DataFrame:
+    """Orders whose ``total_lag`` is missing or differs from the sum of their slots' lags."""
+    lag_sum = sum(F.coalesce(F.col(f"step{n}_lag").cast("bigint"), F.lit(0)) for n in range(1, 7)).cast("bigint")
+    out = fact.select("ref_number", F.col("total_lag").cast("int").alias("total_lag"), lag_sum.alias("lag_sum"))
+    return out.filter(~F.col("total_lag").eqNullSafe(F.col("lag_sum")))
+
+
+def fact_lag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the lags of the fact published by two runs; a sound fact gives no rows."""
+    return inconsistent_lags(incremental_warehouse_load(spark, source_dir))
+
+
 class _Interrupted(RuntimeError):
     pass
 
@@ -752,6 +793,22 @@ LEFT JOIN subcategory s ON p.subcategory_id = s.subcategory_id
 LEFT JOIN category c ON s.category_id = c.category_id
 """
 
+
+
+def _width_violations_sql(mark: str, run_ts: str) -> str:
+    stages = {"stage_product": "product_stage", "stage_steps": "step_stage"}
+    found = [
+        f"""SELECT TIMESTAMP '{run_ts}' AS run_ts, '{table}.{c}' AS table_column, {c} AS value,
+       CAST(length({c}) AS BIGINT) AS size, count(*) AS staged_rows FROM {stages[table]} WHERE length({c}) > {most} GROUP BY {c}"""
+        for table, widths in STAGE_WIDTHS.items()
+        for c, most in widths.items()
+    ]
+    ctes = _with(_product_stage(mark, run_ts), _STEP_STAGE_CTE.format(mark=mark, run_ts=run_ts))
+    return f"SELECT * FROM ({ctes}\n" + "\nUNION ALL\n".join(found) + ")"
+
+
+LOAD_WIDTH_VIOLATIONS_SQL = _width_violations_sql("1900-01-01", "2016-07-01") + "\nUNION ALL\n" + _width_violations_sql("2016-07-01", "2021-01-01")
+
 EXTRACT_PRODUCTS_SQL = _with(_product_stage("1900-01-01", "2021-01-01")) + "\nSELECT * FROM product_stage"
 
 LOAD_PRODUCT_DIMENSION_SQL = _with(_product_stage("1900-01-01", "2021-01-01"), _FULL_DIM_CTE) + "\nSELECT * FROM full_dim"

@@ -215,6 +215,15 @@ def test_fact_totals_agree_with_its_slots(spark, sf_small):
     assert bad.count() == 0
 
 
+def test_only_orders_with_a_changed_lag_are_inconsistent(spark, sf_small):
+    fact = warehouse.warehouse_load(spark, sf_small)
+    assert warehouse.inconsistent_lags(fact).isEmpty()
+    one = fact.agg(F.min("ref_number")).first()[0]
+    for column in ("total_lag", "step1_lag"):
+        changed = F.when(F.col("ref_number") == one, F.col(column) + 1).otherwise(F.col(column))
+        assert [r.ref_number for r in warehouse.inconsistent_lags(fact.withColumn(column, changed)).collect()] == [one]
+
+
 def test_interrupted_second_run_leaves_the_first_published(spark, sf_small):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "warehouse")
     first_folder = warehouse.run_load(spark, sf_small, root, warehouse.FIRST_RUN_TS)
