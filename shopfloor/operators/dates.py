@@ -15,7 +15,6 @@ CALENDAR_END = dt.date(2021, 1, 1)
 
 # A generated calendar is broadcast in lookups only up to this many days
 # (about 270 years); its size is known from its bounds before any job runs.
-MAX_BROADCAST_DAYS = 100_000
 
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date_value") -> DataFrame:
@@ -53,42 +52,3 @@ def month_ends(spark: SparkSession, first: dt.date, last: dt.date, name: str = "
             F.sequence(F.lit(first.replace(day=1)), F.lit(last.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
         ).alias("_m")
     ).select(F.last_day("_m").alias(name))
-
-
-def calendar_is_broadcastable(start: dt.date, end: dt.date) -> bool:
-    """Whether a calendar with these bounds is small enough to ship to every task."""
-    return (end - start).days + 1 <= MAX_BROADCAST_DAYS
-
-
-def calendar_key(c, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
-    """The calendar key of a date, NULL when the date lies outside the calendar.
-
-    The calendar holds every day between its bounds, so membership is a range
-    test and the key is arithmetic on the date: the same answer as a lookup
-    join, with no join at all.
-    """
-    d = F.col(c) if isinstance(c, str) else c
-    d = d.cast("date")
-    return F.when(d.between(F.lit(start), F.lit(end)), date_key(d))
-
-
-def resolve_date_keys(
-    rows: DataFrame,
-    calendar: DataFrame,
-    roles: dict[str, str],
-    broadcastable: bool = True,
-) -> DataFrame:
-    """Add a calendar key for each date column; a date outside the calendar gets NULL.
-
-    ``roles`` maps a date column of ``rows`` to the name of its key column.
-    Each role is one left join against the calendar (broadcast when the
-    calendar's bounded size allows), so no step row is dropped here; callers
-    decide what a missing key means.
-    """
-    out = rows
-    for date_col, key_col in roles.items():
-        lookup = calendar.select(F.col("date_value").alias(f"_{key_col}_d"), F.col("date_id").alias(key_col))
-        if broadcastable:
-            lookup = F.broadcast(lookup)
-        out = out.join(lookup, out[date_col] == lookup[f"_{key_col}_d"], "left").drop(f"_{key_col}_d")
-    return out

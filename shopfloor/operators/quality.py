@@ -50,21 +50,6 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.filter(cond)
 
 
-def apply_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Supply a default for each omitted column; an explicit NULL stays NULL."""
-    return rows.withColumns({c: F.lit(v) for c, v in defaults.items() if c not in rows.columns})
-
-
-def check_domain(rows: DataFrame, max_lengths: Mapping[str, int] | None = None, ranges: Mapping[str, tuple] | None = None) -> DataFrame:
-    """Rows whose text is longer, or number outside the range, a column allows."""
-    cond = F.lit(False)
-    for c, n in (max_lengths or {}).items():
-        cond = cond | (F.char_length(F.col(c).cast("string")) > n)
-    for c, (lo, hi) in (ranges or {}).items():
-        cond = cond | ~F.col(c).between(lo, hi)
-    return rows.filter(cond)
-
-
 def assert_clean(checks: Mapping[str, DataFrame], parallel: int = 8) -> None:
     """Raise if any check returns a row.
 

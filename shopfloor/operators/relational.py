@@ -1,10 +1,8 @@
-"""Relational building blocks: bounded broadcasts, hierarchy lookups, updates."""
+"""Relational building blocks: bounded broadcasts, joins on frequent keys, hierarchy lookups."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup table (rows) that is shipped whole to every task.
@@ -22,6 +20,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, so that a frequent key can be split between tasks.
+
+    A table that was just aggregated is already dealt by its key. A join on the
+    key alone keeps that layout, and then all rows of a key must meet in one
+    task. A second key, which follows from the first, makes Spark deal both
+    sides for the join, and adaptive execution can split such a join.
+    """
+    dealt = F.hash(key)
+    return rows.withColumn("_dealt", dealt).join(per_key.withColumn("_dealt", dealt), [key, "_dealt"], how).drop("_dealt")
+
+
 def flatten_hierarchy(
     product: DataFrame,
     subcategory: DataFrame,
@@ -46,25 +56,3 @@ def flatten_hierarchy(
     out = product.join(sub, "subcategory_id", "left")
     out = out.join(cat, out["_category_id"] == cat["category_id"], "left").drop(cat["category_id"])
     return out.drop("_category_id")
-
-
-def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """``UPDATE df SET col = value WHERE predicate`` as the table's next state.
-
-    All assignments see the old row (one ``withColumns``), and rows not
-    matching the predicate, or a predicate matching nothing, leave the table
-    unchanged.
-    """
-    return df.withColumns({c: F.when(predicate, v).otherwise(F.col(c)) for c, v in assignments.items()})
-
-
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """``INSERT INTO target (listed columns) SELECT ...``: unlisted columns become NULL."""
-    missing = [f for f in target.schema.fields if f.name not in rows.columns]
-    rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
-    return target.unionByName(rows.select([F.col(f.name).cast(f.dataType) for f in target.schema.fields]))
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Cast and order columns to a declared schema (implicit conversion on insert)."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -91,11 +91,6 @@ def any_rule(cols=ROUTING_RULES) -> Column:
     return cond
 
 
-def valid_routing(flagged: DataFrame) -> DataFrame:
-    """Distinct routing rows breaking no rule, all columns unchanged."""
-    return flagged.filter(~any_rule()).select(*ROUTING_COLUMNS).distinct()
-
-
 def quarantined_routing(flagged: DataFrame) -> DataFrame:
     """Distinct routing rows breaking a rule, with the sorted names of the rules broken."""
     reasons = F.array_sort(F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROUTING_RULES]), lambda x: x.isNotNull()))

@@ -42,7 +42,7 @@ from shopfloor.operators.snapshot import BLOCK_COL, continue_numbering, merge_st
 from shopfloor.schemas import DIM_PRODUCT, FACT_WORK_ORDER
 from shopfloor.session import scratch_path
 from shopfloor.sources.files import read_source, read_sources
-from shopfloor.sources.store import WarehouseStore
+from shopfloor.sources.store import RunAttempt, WarehouseStore
 
 FULL_LOAD_MARK = dt.datetime(1900, 1, 1)
 # Run timestamps of the plant's standard loads: a full load up to the end of
@@ -245,13 +245,42 @@ def flatten_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def extract_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product stage of a full load (mark 1900-01-01, run 2021-01-01)."""
-    return staged_products(spark, source_dir)
+    """Write the product stage of a full load (mark 1900-01-01, run 2021-01-01) and return it.
+
+    Nothing is published, so no watermark moves.
+    """
+    attempt = WarehouseStore(spark, scratch_path(spark, "stage")).begin(FINAL_RUN_TS)
+    return attempt.write("stage_product", staged_products(spark, source_dir))
 
 
 def load_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The type-2 product dimension of a full load into an empty dimension."""
-    return full_dimension(spark, source_dir)
+    """Load the type-2 product dimension into a new warehouse, publish it and return it."""
+    store = WarehouseStore(spark, scratch_path(spark, "dimension"))
+    publish_dimension(spark, source_dir, store, FINAL_RUN_TS)
+    return store.read("dim_product")
+
+
+def write_dimension(write: Callable[..., DataFrame], stored: DataFrame, stage: DataFrame) -> DataFrame:
+    """Write the product stage and the dimension after it; returns the dimension read back."""
+    next_dim, _, _ = load_dimension(stored, write("stage_product", stage))
+    return write("dim_product", next_dim, ["product_number", "cost_start_date"])
+
+
+def dimension_checks(dim: DataFrame) -> dict[str, DataFrame]:
+    """What must hold before a product dimension is published."""
+    return {
+        "dim_product primary key": check_primary_key(dim, list(VERSION_KEY)),
+        "dim_product surrogate key": check_primary_key(dim, ["product_key"]),
+        "dim_product required columns": check_not_null(dim, DIM_COLUMNS),
+    }
+
+
+def publish_dimension(spark: SparkSession, source_dir: str, store: WarehouseStore, run_ts: dt.datetime) -> None:
+    """First load of the product dimension alone. Its watermark moves only if all checks pass."""
+    attempt = store.begin(run_ts)
+    dim = write_dimension(attempt.write, empty_dimension(spark), staged_products(spark, source_dir, run_ts=run_ts))
+    assert_clean(dimension_checks(dim))
+    attempt.commit(inc.watermarks_table(spark, dict.fromkeys(inc.FEEDS, FULL_LOAD_MARK), ["product_cost"], run_ts))
 
 
 def _two_run_dimension_inputs(spark, source_dir, keyed=False):
@@ -360,8 +389,12 @@ def record_cost_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The step stage of a full load (mark 1900-01-01, run 2021-01-01)."""
-    return staged_steps(spark, source_dir)
+    """Write the step stage of a full load (mark 1900-01-01, run 2021-01-01) and return it.
+
+    Nothing is published, so no watermark moves.
+    """
+    attempt = WarehouseStore(spark, scratch_path(spark, "stage")).begin(FINAL_RUN_TS)
+    return attempt.write("stage_steps", staged_steps(spark, source_dir))
 
 
 def number_steps_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,8 +415,38 @@ def _first_load(spark, source_dir, run_ts=FINAL_RUN_TS, src=None):
 
 
 def load_work_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The accumulating fact of a full load into an empty fact."""
-    return _first_load(spark, source_dir)[2]
+    """Load the accumulating fact into a new warehouse, publish it with its rejects and return it."""
+    warehouse = scratch_path(spark, "fact")
+    attempt = WarehouseStore(spark, warehouse).begin(FINAL_RUN_TS)
+    src = _sources(spark, source_dir, LOAD_SOURCES)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dim_f = pool.submit(write_dimension, attempt.write, empty_dimension(spark), staged_products(spark, source_dir, src=src))
+        steps_f = pool.submit(attempt.write, "stage_steps", staged_steps(spark, source_dir, src=src))
+    dim = dim_f.result()
+    rows, rejects = merge_steps(None, steps_f.result(), dim, materialize=lambda placed: attempt.write("numbered_steps", placed))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_f = pool.submit(write_fact, attempt, rows)
+        rejects_f = pool.submit(attempt.write, "step_rejects", rejects)
+    fact, _ = fact_f.result(), rejects_f.result()
+    assert_clean(dimension_checks(dim) | fact_checks(fact, dim))
+    attempt.commit(inc.watermarks_table(spark, dict.fromkeys(inc.FEEDS, FULL_LOAD_MARK), ["work_order", "product_cost"], FINAL_RUN_TS))
+    return published(spark, warehouse, "fact_work_order")
+
+
+def write_fact(attempt: RunAttempt, rows: DataFrame) -> DataFrame:
+    """Write fact rows in blocks of orders; returns them read back."""
+    attempt.write_parts("fact_work_order", rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
+    return rows.sparkSession.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
+
+
+def fact_checks(fact: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
+    """What must hold before a fact is published next to its product dimension."""
+    first_slot = [f"step1_{n}" for n in ("name", "start_date", "end_date", "start_date_id", "end_date_id", "lag", "planned_cost", "actual_cost")]
+    return {
+        "fact primary key": check_primary_key(fact, ["ref_number"]),
+        "fact product reference": check_foreign_key(fact, ["product_key"], dim, "product_key"),
+        "fact required columns": check_not_null(fact, ["ref_number", "product_key", *first_slot, "total_lag", "max_sequence_number"]),
+    }
 
 
 def fact_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -458,8 +521,7 @@ def run_load(
         if stored_dim is None:
             stored_dim = empty_dimension(spark)
         stage = extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], product_mark, run_ts)
-        next_dim, _, _ = load_dimension(stored_dim, written("stage_product", stage))
-        return written("dim_product", next_dim, ["product_number", "cost_start_date"])
+        return write_dimension(written, stored_dim, stage)
 
     def step_stage() -> DataFrame:
         steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
@@ -479,9 +541,9 @@ def run_load(
     fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=lambda placed: written("numbered_steps", placed))
 
     def fact_table() -> DataFrame:
-        attempt.write_parts("fact_work_order", fact_rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
+        out = write_fact(attempt, fact_rows)
         notify("fact_work_order")
-        return spark.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
+        return out
 
     # Texts too long for their columns are recorded and loaded all the same.
     stages = {"stage_product": spark.read.parquet(f"{attempt.folder}/stage_product"), "stage_steps": steps}
@@ -494,16 +556,10 @@ def run_load(
     date_cols = [f"step{n}_{r}_date_id" for n in range(1, slots + 1) for r in ("start", "end")]
     assert_clean(
         {
-            "dim_product primary key": check_primary_key(dim, list(VERSION_KEY)),
-            "dim_product surrogate key": check_primary_key(dim, ["product_key"]),
-            "dim_product required columns": check_not_null(dim, DIM_COLUMNS),
+            **dimension_checks(dim),
+            **fact_checks(fact, dim),
             "dim_date primary key": check_primary_key(calendar, ["date_id"]),
-            "fact primary key": check_primary_key(fact, ["ref_number"]),
-            "fact product reference": check_foreign_key(fact, ["product_key"], dim, "product_key"),
             "fact date references": check_foreign_key(fact, date_cols, calendar, "date_id"),
-            "fact required columns": check_not_null(
-                fact, ["ref_number", "product_key", *[f"step1_{n}" for n in ("name", "start_date", "end_date", "start_date_id", "end_date_id", "lag", "planned_cost", "actual_cost")], "total_lag", "max_sequence_number"]
-            ),
         }
     )
     attempt.commit(inc.watermarks_table(spark, marks, ["work_order", "product_cost", "date"], run_ts))

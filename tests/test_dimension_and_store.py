@@ -242,3 +242,34 @@ def test_interrupted_second_run_leaves_the_first_published(spark, sf_small):
     retried = warehouse.published(spark, root, "fact_work_order")
     straight = warehouse.incremental_warehouse_load(spark, sf_small)
     assert retried.exceptAll(straight).count() == 0 and straight.exceptAll(retried).count() == 0
+
+
+def test_single_loads_write_and_publish_their_tables(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "scratch_path", lambda _, label: str(tmp_path / label))
+    warehouse.extract_products(spark, sf_small)
+    warehouse.extract_steps(spark, sf_small)
+    staged = WarehouseStore(spark, str(tmp_path / "stage"))
+    assert staged.published_folder() is None
+    assert {p.name for p in (tmp_path / "stage").glob("*/attempt-*/*")} == {"stage_product", "stage_steps"}
+    dim = warehouse.load_product_dimension(spark, sf_small)
+    assert dim.count() == WarehouseStore(spark, str(tmp_path / "dimension")).read("dim_product").count() > 0
+    warehouse.load_work_order_fact(spark, sf_small)
+    store = WarehouseStore(spark, str(tmp_path / "fact"))
+    assert store.read("step_rejects").exceptAll(warehouse.fact_load_rejects(spark, sf_small)).count() == 0
+    marks = inc.read_marks(store.read("watermarks"))
+    assert marks["work_order"] == marks["product_cost"] == warehouse.FINAL_RUN_TS != marks["date"]
+
+
+def test_a_dimension_with_repeated_keys_is_not_published(spark, sf_small, tmp_path, monkeypatch):
+    store = WarehouseStore(spark, str(tmp_path))
+    staged = warehouse.staged_products(spark, sf_small)
+    loaded = warehouse.load_dimension
+
+    def doubled(stored, stage):
+        dim, *rest = loaded(stored, stage)
+        return dim.unionAll(dim), *rest
+
+    monkeypatch.setattr(warehouse, "load_dimension", doubled)
+    with pytest.raises(ConstraintViolation, match="dim_product primary key"):
+        warehouse.publish_dimension(spark, sf_small, store, warehouse.FINAL_RUN_TS)
+    assert staged.count() > 0 and store.read("dim_product") is None
