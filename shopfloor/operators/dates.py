@@ -13,9 +13,6 @@ from shopfloor.functions.expressions import date_key, day_name, month_name
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2021, 1, 1)
 
-# A generated calendar is broadcast in lookups only up to this many days
-# (about 270 years); its size is known from its bounds before any job runs.
-
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date_value") -> DataFrame:
     """One row per day from ``start`` to ``end``, both ends included.
