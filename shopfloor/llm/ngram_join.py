@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm import sharing
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.hashing import mix, window_hashes, word_hashes
+from shopfloor.operators.relational import join_per_key
 from shopfloor.session import scratch_path
 
 BAND_GROWTH = 1.25
@@ -149,7 +150,7 @@ def _within_groups(members: DataFrame, data: DataFrame, compare: Callable[[list[
     of pieces is compared in a task of its own.
     """
     pieces = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_PIECE).cast("int").alias("pieces")).filter("pieces > 0")
-    placed = members.join(pieces, "group").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
+    placed = join_per_key(members, pieces, "group").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
     paired = placed.join(data, "node").select("group", "node", "data", "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
 
     def edges(table: pa.Table) -> pa.Table:
@@ -207,7 +208,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = described.select("node", F.explode("signatures").alias("signature"))
     first = signed.groupBy("signature").agg(F.min("node").alias("group"), F.max("node").alias("last")).filter("group < last")
     # Sets that share a signature meet in the group of the smallest set that has it.
-    members = signed.join(first, "signature").select("group", "node").distinct()
+    members = join_per_key(signed, first, "signature").select("group", "node").distinct()
     distinct = described.filter("grams is not null").dropDuplicates(["node"])
     possible = _within_groups(members, distinct.select("node", F.col("sketch").alias("data")), lambda x: _possibly_linked(x, percent))
     near = connected_components(possible).select(F.col("component").alias("group"), "node")
@@ -215,5 +216,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     classes = described.select("_id", "n_shingles", "node").join(linked, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = classes.groupBy("class").agg(F.min("_id").alias("smallest"))
-    out = classes.select("_id", "n_shingles", "class").join(smallest, "class", "left")
+    out = join_per_key(classes.select("_id", "n_shingles", "class"), smallest, "class", "left")
     return out.select(F.col("_id").alias(id_col), "n_shingles", F.when(F.col("class").isNull(), F.col("_id")).otherwise(F.col("smallest")).alias("component_id"))

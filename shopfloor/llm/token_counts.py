@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopfloor.operators.relational import join_per_key
+
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 _TEXTS_AT_ONCE = 256
 _PIECES_KEPT = 1_000_000
@@ -54,7 +56,6 @@ def _counts_by(definition: str) -> PieceCounts:
     return PieceCounts(definition)
 
 
-
 def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass on the first row of each digest that this task meets."""
     seen: set[bytes] = set()
@@ -102,4 +103,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     # Two runs that append the same text at once leave two equal rows.
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).filter(F.col("tokenizer") == version)
     counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return docs.select(id_col, digest.alias("digest"), F.octet_length(text).cast("long").alias("n_bytes")).join(counts, "digest").drop("digest")
+    sizes = docs.select(id_col, digest.alias("digest"), F.octet_length(text).cast("long").alias("n_bytes"))
+    return join_per_key(sizes, counts, "digest").drop("digest")
