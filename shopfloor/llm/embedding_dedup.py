@@ -2,9 +2,10 @@
 
 Vectors are compared only with vectors of the same label. Each label is cut
 into shards of bounded size with a graph each, and every vector queries every
-shard of its label. Beams widen while they may still miss matches, and until an
-exact audit of some queries is passed. Matches are confirmed by cosine in double
-precision.
+shard of its label. Equal vectors are one node. Beams widen while they may still
+miss matches, and until an exact audit of some queries is passed; where a beam
+would cost more than comparing all vectors of the shard, all are compared.
+Matches near the limit are confirmed by cosine in double precision.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from shopfloor.session import cut_lineage
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1_024
 AUDITED = 32
+EXACT_ROWS = 64
+CONFIRMED = 1 << 14
 _SLACK = 1e-3  # single precision error allowed before the exact comparison
 
 
@@ -120,24 +123,82 @@ class SmallWorld:
             ids, cosine = ids[:, :1], cosine[:, :1]
         return ids, cosine
 
-    def within(self, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector number) with a cosine of about ``least`` or more."""
-        beam, n = 16, len(self.vectors)
+    def within(self, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs (query, vector number) with a cosine of about ``least`` or more, and their cosines, in pieces of bounded size.
+
+        A beam compares each query with about ``2 * links`` vectors for each of
+        its places. Where that is no less than all vectors, all are compared.
+        """
+        beam, widest = 16, len(self.vectors) // (2 * self.links)
         audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
         truth = (queries[audited] @ self.vectors.T >= least).sum(axis=1)
-        while True:
-            pairs, todo, width = [], np.arange(len(queries)), min(beam, n)
-            while len(todo):
-                ids, cosine = self.search(queries[todo], width)
-                full = (cosine[:, -1] >= least) & (width < n)  # there may be more behind the beam's end
-                row, col = np.nonzero((cosine >= least) & ~full[:, None])
-                pairs.append((todo[row], ids[row, col]))
-                todo, width = todo[full], min(4 * width, n)
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            found = np.bincount(a, minlength=len(queries))[audited]
-            if beam >= n or found.sum() >= recall * truth.sum():
-                return a, self.order[b]
+        while beam < widest:
+            found = (self.search(queries[audited], beam)[1] >= least).sum(axis=1)
+            if found.sum() >= recall * np.minimum(truth, beam).sum():
+                break
             beam *= 2
+        todo = np.arange(len(queries))
+        while len(todo) and beam < widest:
+            ids, cosine = self.search(queries[todo], beam)
+            full = cosine[:, -1] >= least  # there may be more behind the beam's end
+            row, col = np.nonzero((cosine >= least) & ~full[:, None])
+            yield todo[row], self.order[ids[row, col]], cosine[row, col]
+            todo, beam = todo[full], 4 * beam
+        for at in range(0, len(todo), EXACT_ROWS):
+            some = todo[at : at + EXACT_ROWS]
+            cosine = queries[some] @ self.vectors.T
+            row, col = np.nonzero(cosine >= least)
+            yield some[row], self.order[col], cosine[row, col]
+
+
+def distinct_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, and for every row the number of its vector among those."""
+    seen: dict[bytes, int] = {}
+    place = np.array([seen.setdefault(v.tobytes(), len(seen)) for v in vectors + 0.0], np.int64)
+    return np.unique(place, return_index=True)[1], place
+
+
+def linked_rows(shard: tuple, query: tuple, least: float, recall: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, numbers of links and roots of what is linked between a shard and a block of queries.
+
+    Equal vectors are one node of the graph and one query. Their rows are
+    counted, and stand for each other: a row of the shard reaches the first row
+    of its vector when it is a query itself.
+    """
+    ids, first, node, exact, graph = shard
+    asking, vector, queries = query
+    single, rows_of = queries.astype(np.float32), np.bincount(node)
+    links, linked = np.zeros(len(queries), np.int64), np.zeros(len(first), bool)
+    # Rows of one id on both sides: they are one vector, and no links of each other.
+    low, high = np.searchsorted(ids, asking), np.searchsorted(ids, asking, "right")
+    own = np.repeat(np.arange(len(asking)), high - low)
+    same = np.arange(len(own)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[own]
+    own_pair, own_linked = vector[own] * len(first) + node[same], np.zeros(len(own), bool)
+    # Points are the distinct queries, then the nodes; each piece leaves a forest.
+    points = len(queries) + len(first)
+    forest = [np.zeros((2, 0), np.int64)]
+    for a, b, cosine in graph.within(single, least - _SLACK, recall):
+        close = np.flatnonzero(cosine < least + _SLACK)
+        keep = np.ones(len(a), bool)
+        for at in range(0, len(close), CONFIRMED):
+            c = close[at : at + CONFIRMED]
+            keep[c] = np.einsum("ij,ij->i", queries[a[c]], exact[b[c]]) >= least
+        a, b = a[keep], b[keep]
+        links += np.bincount(a, rows_of[b], len(queries)).astype(np.int64)
+        linked[b] = True
+        own_linked |= np.isin(own_pair, a * len(first) + b)
+        root = local_roots(a, b + len(queries), points)
+        forest.append(np.stack((np.arange(points), root))[:, root != np.arange(points)])
+    counts = links[vector] - np.bincount(own[own_linked], minlength=len(asking))
+    nodes, at = np.unique(np.concatenate((asking, ids[first[linked]], ids[first[node[same]]])), return_inverse=True)
+    here, there, self_ = np.split(at, [len(asking), len(asking) + linked.sum()])
+    a, b = np.concatenate(forest, axis=1) + len(nodes)
+    ends = np.concatenate((a, here, there, here[own])), np.concatenate((b, vector + len(nodes), np.flatnonzero(linked) + len(queries) + len(nodes), self_))
+    roots = local_roots(*ends, len(nodes) + points)[: len(nodes)]
+    total = np.zeros(len(nodes), np.int64)
+    np.add.at(total, here, counts)
+    told = np.isin(np.arange(len(nodes)), here) | (roots != np.arange(len(nodes)))
+    return nodes[told], total[told], nodes[roots[told]]
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.99) -> DataFrame:
@@ -171,25 +232,19 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
         exact = unit(table)
-        return packed(table, (table["vec_id"].to_numpy(), exact, SmallWorld(exact)))
+        first, node = distinct_rows(exact)
+        return packed(table, (table["vec_id"].to_numpy(), first, node, exact[first], SmallWorld(exact[first])))
 
     def ask(table: pa.Table) -> pa.Table:
-        return packed(table, (table["vec_id"].to_numpy(), unit(table)))
+        exact = unit(table)
+        first, vector = distinct_rows(exact)
+        return packed(table, (table["vec_id"].to_numpy(), vector, exact[first]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, query in zip(batch.column("shard"), batch.column("query"), strict=True):
-                ids, exact, graph = pickle.loads(shard.as_py())
-                asking, queries = pickle.loads(query.as_py())
-                a, b = graph.within(queries.astype(np.float32), least - _SLACK, recall)
-                keep = (np.einsum("ij,ij->i", queries[a], exact[b]) >= least) & (asking[a] != ids[b])
-                a, b = a[keep], b[keep]
-                nodes, place = np.unique(np.concatenate((asking, ids[b])), return_inverse=True)
-                roots = nodes[local_roots(place[a], place[len(asking) :], len(nodes))]
-                counts = np.zeros(len(nodes), np.int64)
-                np.add.at(counts, place[a], 1)
-                linked = np.isin(np.arange(len(nodes)), place[: len(asking)]) | (roots != nodes)
-                yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (nodes, counts, roots)], names=["vec_id", "n_links", "root"])
+                found = linked_rows(pickle.loads(shard.as_py()), pickle.loads(query.as_py()), least, recall)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec_id", "n_links", "root"])
 
     spec = "label {label}, length int, piece int, data binary".format(label=vectors.schema["label"].dataType.simpleString())
     shards = of_size(SHARD_ROWS).groupBy("label", "length", "piece").applyInArrow(build, spec).withColumnRenamed("data", "shard").drop("piece")

@@ -29,3 +29,15 @@ def test_links_and_components(spark, shard, monkeypatch):
         root = np.minimum(root, np.where(near, root, 700).min(axis=1))
     assert [found[k].component_id for k in range(700)] == root.tolist()
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k in range(800, 807))
+
+
+def test_all_links_of_many_equal_vectors(spark):
+    """Equal vectors all find each other; rows of one id are one vector."""
+    x = np.random.default_rng(6).normal(size=(1_500, 8))
+    x[200:1_400] = x[0]
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(x)] + [(1_400, x[0].tolist(), 0), (1_401, x[1_401].tolist(), 0)]
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    partners = ((unit @ unit[0]) >= 0.93).sum() - 1
+    assert {found[k].n_links for k in range(200, 1_400)} == {partners + 1}
+    assert {found[k].component_id for k in range(200, 1_401)} == {found[0].component_id}
