@@ -2,9 +2,10 @@
 
 Vectors are compared only with vectors of the same label. Each label is cut
 into shards of bounded size with a graph each, and every vector queries every
-shard of its label. Equal vectors are one node. Beams widen while they may still
-miss matches, and until an exact audit of some queries is passed; where a beam
-would cost more than comparing all vectors of the shard, all are compared.
+shard of its label. Equal vectors are one node. Each graph is audited with a
+sample of its own vectors, which sets the beam for its queries. Beams widen while
+they may still miss matches; where one would cost more than comparing all
+vectors of the shard, all are compared.
 Matches near the limit are confirmed by cosine in double precision.
 """
 
@@ -23,7 +24,7 @@ from shopfloor.session import cut_lineage
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1_024
-AUDITED = 32
+AUDITED = 256
 EXACT_ROWS = 64
 CONFIRMED = 1 << 14
 _SLACK = 1e-3  # single precision error allowed before the exact comparison
@@ -40,6 +41,7 @@ class SmallWorld:
         order = np.argsort(-level, kind="stable")  # nodes of the upper layers first
         self.layers: list[tuple[int, np.ndarray]] = []  # from the top; size and neighbours of the first nodes in order
         self.order, self.links = order, links
+        self.beam, self.widest = 16, n // (2 * links)
         self.vectors = self.vectors[order]
         for height in range(level.max(initial=0), -1, -1):
             size = int((level >= height).sum())
@@ -123,22 +125,33 @@ class SmallWorld:
             ids, cosine = ids[:, :1], cosine[:, :1]
         return ids, cosine
 
-    def within(self, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Pairs (query, vector number) with a cosine of about ``least`` or more, and their cosines, in pieces of bounded size.
+    def audit(self, least: float, recall: float) -> None:
+        """Set the beam for all later queries: the narrowest that finds the matches of a sample of the graph's own vectors.
 
-        A beam compares each query with about ``2 * links`` vectors for each of
-        its places. Where that is no less than all vectors, all are compared.
+        Each must find itself, and those with other matches find the share
+        ``recall`` of them on average, every query counting alike. A beam
+        compares each query with about ``2 * links`` vectors for each of its
+        places. If none passes below the cost of comparing all vectors, all
+        are compared.
         """
-        beam, widest = 16, len(self.vectors) // (2 * self.links)
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        truth = (queries[audited] @ self.vectors.T >= least).sum(axis=1)
-        while beam < widest:
-            found = (self.search(queries[audited], beam)[1] >= least).sum(axis=1)
-            if found.sum() >= recall * np.minimum(truth, beam).sum():
+        own = np.unique(np.linspace(0, len(self.vectors) - 1, AUDITED).astype(int))
+        others = np.concatenate([(self.vectors[own[at : at + EXACT_ROWS]] @ self.vectors.T >= least).sum(axis=1) for at in range(0, len(own), EXACT_ROWS)]) - 1
+        while self.beam < self.widest:
+            ids, cosine = self.search(self.vectors[own], self.beam)
+            itself = (ids == own[:, None]).any(axis=1)
+            found = (cosine >= least).sum(axis=1) - itself
+            some = others > 0
+            # Queries with more matches than places are asked again with wider beams.
+            shares = found[some] / np.minimum(others[some], self.beam - 1)
+            if itself.mean() >= recall and (not some.any() or np.minimum(shares, 1).mean() >= recall):
                 break
-            beam *= 2
+            self.beam *= 2
+
+    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs (query, vector number) with a cosine of about ``least`` or more, and their cosines, in pieces of bounded size."""
+        beam = self.beam
         todo = np.arange(len(queries))
-        while len(todo) and beam < widest:
+        while len(todo) and beam < self.widest:
             ids, cosine = self.search(queries[todo], beam)
             full = cosine[:, -1] >= least  # there may be more behind the beam's end
             row, col = np.nonzero((cosine >= least) & ~full[:, None])
@@ -158,7 +171,7 @@ def distinct_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(place, return_index=True)[1], place
 
 
-def linked_rows(shard: tuple, query: tuple, least: float, recall: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def linked_rows(shard: tuple, query: tuple, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, numbers of links and roots of what is linked between a shard and a block of queries.
 
     Equal vectors are one node of the graph and one query. Their rows are
@@ -177,7 +190,7 @@ def linked_rows(shard: tuple, query: tuple, least: float, recall: float) -> tupl
     # Points are the distinct queries, then the nodes; each piece leaves a forest.
     points = len(queries) + len(first)
     forest = [np.zeros((2, 0), np.int64)]
-    for a, b, cosine in graph.within(single, least - _SLACK, recall):
+    for a, b, cosine in graph.within(single, least - _SLACK):
         close = np.flatnonzero(cosine < least + _SLACK)
         keep = np.ones(len(a), bool)
         for at in range(0, len(close), CONFIRMED):
@@ -233,7 +246,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
         table = table.sort_by("vec_id")
         exact = unit(table)
         first, node = distinct_rows(exact)
-        return packed(table, (table["vec_id"].to_numpy(), first, node, exact[first], SmallWorld(exact[first])))
+        graph = SmallWorld(exact[first])
+        graph.audit(least - _SLACK, recall)
+        return packed(table, (table["vec_id"].to_numpy(), first, node, exact[first], graph))
 
     def ask(table: pa.Table) -> pa.Table:
         exact = unit(table)
@@ -243,7 +258,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, query in zip(batch.column("shard"), batch.column("query"), strict=True):
-                found = linked_rows(pickle.loads(shard.as_py()), pickle.loads(query.as_py()), least, recall)
+                found = linked_rows(pickle.loads(shard.as_py()), pickle.loads(query.as_py()), least)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec_id", "n_links", "root"])
 
     spec = "label {label}, length int, piece int, data binary".format(label=vectors.schema["label"].dataType.simpleString())

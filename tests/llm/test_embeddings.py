@@ -41,3 +41,19 @@ def test_all_links_of_many_equal_vectors(spark):
     partners = ((unit @ unit[0]) >= 0.93).sum() - 1
     assert {found[k].n_links for k in range(200, 1_400)} == {partners + 1}
     assert {found[k].component_id for k in range(200, 1_401)} == {found[0].component_id}
+
+
+def test_rare_matches_in_other_shards_are_found():
+    """Queries that mostly match nothing in a shard still find the few partners they have there."""
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.normal(size=(100, 48)), 40, axis=0) + 0.5 * rng.normal(size=(4_000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    queries = rng.normal(size=(1_000, 48))
+    asking = np.setdiff1d(np.arange(1_000), np.linspace(0, 999, 32).astype(int))[::5]
+    queries[asking] = x[asking * 4] + 0.02 * rng.normal(size=(len(asking), 48))
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    graph = embedding_dedup.SmallWorld(x)
+    graph.audit(0.93, 0.99)
+    found = {(int(a), int(b)) for some, others, _ in graph.within(queries.astype(np.float32), 0.93) for a, b in zip(some, others, strict=True)}
+    wanted = set(zip(*(k.tolist() for k in np.nonzero(queries @ x.T >= 0.93)), strict=True))
+    assert len(found & wanted) >= 0.98 * len(wanted)
