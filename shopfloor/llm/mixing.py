@@ -8,7 +8,7 @@ used, and only totals and deviations reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +26,15 @@ def estimated_tokens(text: Column) -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
-def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares of one dimension: its present token shares raised to ``power`` and normalised.
+def tempered_shares(cells: DataFrame, dimensions: Iterable[str], power: float) -> dict[str, DataFrame]:
+    """Target shares by dimension: marginals of the token totals of all combinations, each raised to ``power``.
 
-    Below 1 this moves weight from large values to small ones.
+    Below 1 this moves weight from large combinations to small ones. As all
+    shares come from one table, some weights meet them together.
     """
-    by_value = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("share"))
-    total = by_value.agg(F.sum("share")).first()[0] or 1.0
-    return by_value.withColumn("share", F.col("share") / total)
+    tempered = cells.withColumn("share", F.pow(F.col("tokens").cast("double"), F.lit(power)))
+    total = tempered.agg(F.sum("share")).first()[0] or 1.0
+    return {d: tempered.groupBy(F.col(d).alias("value")).agg((F.sum("share") / total).alias("share")) for d in dimensions}
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
@@ -74,17 +75,16 @@ def sample_to_shares(
     """Keep documents by calibrated probabilities; adds ``mix_tokens`` and ``mix_probability``.
 
     ``dimensions`` names an expression per marginal. Targets default to the
-    present shares raised to ``power``. Probabilities are as large as they can
-    be without exceeding 1, so nothing is drawn twice and expected shares meet
-    the targets. The draw depends on ``key`` and ``seed`` only: repeated rows
+    shares that result when the tokens of each combination are raised to
+    ``power``. Probabilities are as large as they can be without exceeding 1, so
+    nothing is drawn twice and expected shares meet the targets. The draw depends on ``key`` and ``seed`` only: repeated rows
     are kept or left together. Null is a value like others; documents without
     tokens have no weight in any share and are left out.
     """
     names = {f"_mix_{d}": expression for d, expression in dimensions.items()}
     placed = docs.withColumns({**names, "mix_tokens": tokens})
     cells = cut_lineage(placed.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")).filter("tokens > 0"))
-    goals = {f"_mix_{d}": (targets or {}).get(d) for d in dimensions}
-    goals = {d: tempered_shares(cells, d, power) if goal is None else goal for d, goal in goals.items()}
+    goals = tempered_shares(cells, names, power) | {f"_mix_{d}": goal for d, goal in (targets or {}).items() if d in dimensions and goal is not None}
     weighted = rake(cells, goals).withColumn("_rate", F.col("weight") / F.col("tokens"))
     top = weighted.agg(F.max("_rate")).first()[0] or 1.0
     rates = weighted.select(*(F.col(d).alias(f"{d}_") for d in names), (F.col("_rate") / top).alias("mix_probability"))

@@ -236,3 +236,15 @@ def test_mixing_meets_its_targets(spark):
     shares = {r.source: r.n for r in kept.groupBy("source").agg(F.sum("mix_tokens").alias("n")).collect()}
     assert abs(shares["small"] / sum(shares.values()) - 0.25) < 0.02
     assert mixing.sample_to_shares(data.limit(0), {"source": F.col("source")}, F.lit(1).cast("long")).isEmpty()
+
+
+def test_mixing_where_a_source_is_a_language(spark):
+    """One source holds all English documents, two others share the German ones."""
+    from pyspark.sql import functions as F
+
+    rows = [(k, "x" * 40, *[("a", "en"), ("b", "de"), ("c", "de")][(k % 10 > 4) + (k % 10 > 7)]) for k in range(20_000)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixing.sample_to_shares(data, {"source": F.col("source"), "lang": F.col("lang")}, mixing.estimated_tokens(F.col("text")), power=0.5)
+    counts = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
+    roots = {"a": 0.5**0.5, "b": 0.3**0.5, "c": 0.2**0.5}
+    assert all(abs(counts[s] / sum(counts.values()) - roots[s] / sum(roots.values())) < 0.02 for s in roots)
