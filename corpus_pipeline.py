@@ -16,10 +16,10 @@ from shopfloor.operators.relational import broadcast_if_bounded
 from shopfloor.session import cut_lineage, scratch_path
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the ids in ``dropped``. A short list of ids goes to the documents, so that their texts stay in place."""
-    ids = broadcast_if_bounded(cut_lineage(dropped.select("doc_id")))
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``docs`` less the keys in ``dropped``. A short list of keys goes to the documents, so that their texts stay in place."""
+    keys = broadcast_if_bounded(cut_lineage(dropped.select(key).distinct()))
+    return docs.join(keys, key, "left_anti").drop(key)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -29,15 +29,26 @@ def known_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Dat
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    groups = ngram_join.similar_documents(docs)
-    return without(docs, groups.filter("doc_id != component_id"))
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may be repeated or null. It
+    is written with the documents, so that it stays the same. A row without an
+    id is kept only where its whole group has none.
+    """
+    path = scratch_path(spark, "corpus-rows")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn("_row", row).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.similar_documents(rows, "_row")
+    return without(rows, groups.filter("_row != component_id"), "_row").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item. Only the text decides, so its digest is the key."""
     benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
-    return without(docs, decontamination.find_benchmark_passages(docs, benchmark).filter("n_hit > 0"))
+    texts = docs.withColumn("_digest", F.sha2("text", 256))
+    found = decontamination.find_benchmark_passages(texts, benchmark, "_digest")
+    return without(texts, found.filter("n_hit > 0"), "_digest").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -47,8 +58,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Sample documents to flattened shares of source, language and topic."""
-    return mixing.sample_to_shares(docs, mixing_dimensions(), mixing.estimated_tokens(F.col("text")))
+    """Sample documents to flattened shares of source, language and topic. Those without an id are drawn by their text."""
+    by_text = F.xxhash64("text").cast(docs.schema["doc_id"].dataType)
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", by_text))
+    return mixing.sample_to_shares(keyed, mixing_dimensions(), mixing.estimated_tokens(F.col("text")), "_key").drop("_key")
 
 
 STAGES = [
