@@ -15,6 +15,8 @@ from shopfloor.llm.queries import mixing_dimensions
 from shopfloor.operators.relational import broadcast_if_bounded
 from shopfloor.session import cut_lineage, scratch_path
 
+PASSAGE = 10
+
 
 def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``docs`` less the keys in ``dropped``. A short list of keys goes to the documents, so that their texts stay in place."""
@@ -44,11 +46,18 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item. Only the text decides, so its digest is the key."""
+    """Drop documents that hold ``PASSAGE`` consecutive words of a benchmark item, or consist of a shorter item.
+
+    Shorter items within longer documents, such as "yes", are no sign of a leak,
+    and these documents stay whole. Only the text decides, so its digest is the key.
+    """
     benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
+    # Items are named by their length, up to PASSAGE, so a hit tells how many words it has.
+    lengths = benchmark.select(F.least(decontamination.word_count(F.col("text")), F.lit(PASSAGE)).alias("item_id"), "text")
     texts = docs.withColumn("_digest", F.sha2("text", 256))
-    found = decontamination.find_benchmark_passages(texts, benchmark, "_digest")
-    return without(texts, found.filter("n_hit > 0"), "_digest").select(docs.columns)
+    found = decontamination.find_benchmark_passages(texts, lengths, "_digest", window=PASSAGE)
+    leaked = F.array_contains("items", F.least("n_words", F.lit(PASSAGE)).cast("string"))
+    return without(texts, found.filter(leaked), "_digest").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

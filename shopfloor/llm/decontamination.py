@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.batches import in_pieces
@@ -31,6 +31,12 @@ def fold_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
+def word_count(text: Column) -> Column:
+    """The number of words that ``fold_words`` finds; 0 for null."""
+    words = F.regexp_extract_all(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.when(text.isNull(), 0).otherwise(F.size(words))
+
+
 class Patterns:
     """The windows of one block of benchmark items, as rows of word numbers."""
 

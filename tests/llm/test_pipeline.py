@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from shopfloor.llm import decontamination
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -31,6 +32,22 @@ def test_benchmark_hits_drop_only_their_rows(spark, tmp_path):
     assert kept(corpus_pipeline.without_benchmarks, spark, rows, tmp_path) == sorted([(1, clean), (None, clean), (3, None)], key=str)
 
 
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path):
+    items = ["Yes", "the answer", "it is", words(0, 12), "", None]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = ["yes, the answer is no", "yes the answer", "yes " * 12, words(0, 9) + " yes", "", None]
+    leaked = ["YES!", "The answer.", "so " + words(2, 10)]
+    found = kept(corpus_pipeline.without_benchmarks, spark, list(enumerate(clean + leaked)), tmp_path)
+    assert found == sorted(enumerate(clean), key=str)
+
+
+def test_words_are_counted_as_they_are_folded(spark):
+    texts = ["a-b_c é1 \x00z\x7f9", "Ünder[x]{y}`z`@A", " ", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: r.n for r in rows.select("text", decontamination.word_count(rows.text).alias("n")).collect()}
+    assert found == {t: len(decontamination.fold_words(t)) for t in texts}
+
+
 def test_documents_without_ids_are_drawn_one_by_one(spark):
     docs = spark.createDataFrame([(None, words(k), "a" if k % 10 else "b", "en") for k in range(2_000)], SCHEMA)
     shares = corpus_pipeline.mixed_sources(spark, docs, "").groupBy("source").count().collect()
