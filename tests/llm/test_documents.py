@@ -201,6 +201,17 @@ def test_personal_data_patterns_and_long_runs():
         assert isinstance(personal_data.loose_spans([long], field)[0], list)
 
 
+def test_long_loose_addresses_are_covered_whole():
+    """All addresses are made up."""
+    addresses = [
+        "maria.fernandez-gonzalez.lopez @ department.university.example.org",
+        "maria . fernandez . gonzalez . lopez @ department . university . example . org",
+    ]
+    texts = [f"please write to {a} today" for a in addresses]
+    found = personal_data.loose_spans([*texts, "7 . a . " * 20_000], personal_data.trained())
+    assert [[t[a:b] for a, _, b in spans] for t, spans in zip(texts, found[:2], strict=True)] == [[a] for a in addresses]
+
+
 def test_personal_data_job_counts_exact_matches(spark, sf_small):
     from shopfloor.llm.queries import personal_data_job
 
