@@ -78,7 +78,8 @@ class WordScores(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        # The pattern also takes number signs such as "½"; they are no letters.
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         if len(self) > _WORDS_KEPT:
             self.clear()

@@ -54,3 +54,33 @@ def test_documents_without_ids_are_drawn_one_by_one(spark):
     n = {r.source: r["count"] for r in shares}
     expected = 200 * 9**0.9  # all of the small source stay
     assert n["b"] == 200 and abs(n["a"] - expected) < 100
+
+
+def test_stages_keep_given_columns_of_any_name(spark):
+    """Columns named like those that the operators add, and one with a dot."""
+    texts = [words(0), words(100), "write to jo@example.org now " + words(200), "½ ²", None]
+    names = ["doc_id", "text", "source", "lang", "n_chars", "spans", "lang_pred", "lang_score", "a.b"]
+    rows = [(k, t, "s", "en", 0, f"own {k}", f"own {k}", k, k) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, names)
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert known.columns == names and sorted(map(tuple, known.collect())) == rows[:3]
+    masked = corpus_pipeline.without_personal_data(spark, docs, "")
+    found = {r.doc_id: r for r in masked.collect()}
+    assert masked.columns == names and len(found) == len(rows)
+    assert found[2].text == "write to <email> now " + words(200) and found[2].n_chars == len(found[2].text)
+    assert all(tuple(found[k])[5:] == rows[k][5:] for k in found)
+
+
+def test_run_applies_all_stages(spark, tmp_path):
+    leaked, copies = "see " + words(0, 12), words(300)
+    texts = [leaked, copies, copies + " more", "mail jo@example.org " + words(500), "123", None]
+    spark.createDataFrame([(k, t, "s", "en") for k, t in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, words(0, 12))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: copies, 3: "mail <email> " + words(500)}
+
+
+def test_all_stages_take_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
