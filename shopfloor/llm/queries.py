@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontamination, embedding_dedup, language_id, mixing, ngram_join, personal_data, substring_dedup, token_counts, toxicity
+from shopfloor.llm import decontamination, embedding_dedup, language_id, mixing, ngram_join, personal_data, source_divergence, substring_dedup, token_counts, token_files, toxicity
 from shopfloor.llm.sampling import held_out
 from shopfloor.session import scratch_path
 
@@ -98,3 +98,16 @@ def personal_data_job(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(written(exact), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def source_divergence_job(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How the words of each source differ from its language and from the other sources of that language."""
+    return source_divergence.source_divergence(_table(spark, corpus_dir, "documents"))
+
+
+def token_files_job(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, read the files back, and give each document's place and checksum."""
+    tokenizer, path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), scratch_path(spark, "token-ids")
+    token_files.write_token_ids(_table(spark, corpus_dir, "documents"), tokenizer, path, end_id=0)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return token_files.read_token_ids(spark, path).select(F.col("document").alias("doc_id"), "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
