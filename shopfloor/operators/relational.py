@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,27 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, so that a frequent key can be split between tasks.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key`` (a column or several), so that a frequent key can be split between tasks.
 
     A table that was just aggregated is already dealt by its key. A join on the
     key alone keeps that layout, and then all rows of a key must meet in one
     task. A second key, which follows from the first, makes Spark deal both
     sides for the join, and adaptive execution can split such a join.
     """
-    dealt = F.hash(key)
-    return rows.withColumn("_dealt", dealt).join(per_key.withColumn("_dealt", dealt), [key, "_dealt"], how).drop("_dealt")
+    keys = [key] if isinstance(key, str) else list(key)
+    dealt = F.hash(*keys)
+    return rows.withColumn("_dealt", dealt).join(per_key.withColumn("_dealt", dealt), [*keys, "_dealt"], how).drop("_dealt")
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or holds with other values, as ``change`` (insert or update) and the row.
+
+    Both have the same columns and one row per ``key``; NULLs count as equal.
+    """
+    held = before.select(key, F.struct(*before.columns).alias("_held"))
+    joined = after.join(held, key, "left").filter(~F.col("_held").eqNullSafe(F.struct(*before.columns)))
+    return joined.select(F.when(F.col("_held").isNull(), "insert").otherwise("update").alias("change"), *after.columns)
 
 
 def flatten_hierarchy(

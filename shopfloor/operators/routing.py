@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
-from shopfloor.operators.relational import broadcast_if_bounded
+from shopfloor.operators.relational import broadcast_if_bounded, join_per_key
 from shopfloor.schemas import ROUTING_COLUMNS
 
 STEP_KEY = ["work_order_id", "operation_sequence"]
@@ -26,7 +26,7 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def latest_step_versions(routing: DataFrame, columns=None) -> DataFrame:
+def latest_step_versions(routing: DataFrame, columns=None, ties=()) -> DataFrame:
     """The latest delivered version of each step (work order, operation sequence).
 
     The winner has the greatest ``modified_at``, then the greatest actual cost,
@@ -38,13 +38,14 @@ def latest_step_versions(routing: DataFrame, columns=None) -> DataFrame:
 
     ``columns`` limits the payload to the columns a caller needs (the key and
     ranking columns always come along), so the scan reads only those; ties on
-    all ranking columns are then broken by the requested columns.
+    all ranking columns are then broken by ``ties``, which come along, too, in
+    their order, and then by the requested columns.
     """
     rank_cols = ["modified_at", "actual_cost", "actual_end_date", "location_id"]
-    keep = set(ROUTING_COLUMNS) if columns is None else set(columns) | set(STEP_KEY) | set(rank_cols)
+    keep = set(ROUTING_COLUMNS) if columns is None else set(columns) | set(STEP_KEY) | set(rank_cols) | set(ties)
     wanted = [c for c in ROUTING_COLUMNS if c in keep]
-    rest = [c for c in wanted if c not in rank_cols and c not in STEP_KEY]
-    best = routing.groupBy(*STEP_KEY).agg(F.max(F.struct(*rank_cols, *rest)).alias("_v"))
+    rest = [c for c in wanted if c not in rank_cols and c not in STEP_KEY and c not in ties]
+    best = routing.groupBy(*STEP_KEY).agg(F.max(F.struct(*rank_cols, *ties, *rest)).alias("_v"))
     return best.select(*[F.col(c) if c in STEP_KEY else F.col(f"_v.{c}").alias(c) for c in wanted])
 
 
@@ -67,7 +68,7 @@ def routing_rule_flags(
     lo, hi = calendar
     orders = work_order.select("work_order_id").distinct().withColumn("_order_known", F.lit(True))
     centers = broadcast_if_bounded(work_center.select("location_id").distinct().withColumn("_center_known", F.lit(True)))
-    flagged = routing.join(orders, "work_order_id", "left").join(centers, "location_id", "left")
+    flagged = join_per_key(routing, orders, "work_order_id", "left").join(centers, "location_id", "left")
 
     def outside(c: str) -> Column:
         return F.col(c).isNotNull() & ~_day(c).between(F.lit(lo), F.lit(hi))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.expressions import ref_number
 from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
+from shopfloor.operators.relational import join_per_key
 from shopfloor.operators.scd import version_as_of
 from shopfloor.operators.windows import sequence_number
 from shopfloor.schemas import SLOT_FIELDS, fact_schema
@@ -92,7 +93,7 @@ def continue_numbering(steps: DataFrame, prior: DataFrame | None) -> DataFrame:
     if state is None:
         ranked = ranked.withColumn("stored_max", F.lit(0))
     else:
-        ranked = ranked.join(state, "ref_number", "left").withColumn("stored_max", F.coalesce("stored_max", F.lit(0)))
+        ranked = join_per_key(ranked, state, "ref_number", "left").withColumn("stored_max", F.coalesce("stored_max", F.lit(0)))
     return ranked.withColumn("slot", F.col("stored_max") + F.col("rank"))
 
 
@@ -201,7 +202,7 @@ def place_steps(
     bases = _batch_bases(summary, stored_state(prior), slots, batch_type)
     facts = bases.join(summary.select("ref_number", _BATCH, F.col("product_key").alias("_batch_key")), ["ref_number", _BATCH])
 
-    placed = ranked.join(facts, ["ref_number", _BATCH], "left").withColumns(
+    placed = join_per_key(ranked, facts, ["ref_number", _BATCH], "left").withColumns(
         {"slot": (F.col("base") + F.col("rank")).cast("int"), "complete": F.lit(True)}
     )
     incomplete = s.filter(~complete).withColumns(
@@ -220,16 +221,20 @@ def place_steps(
     return placed.withColumn("filled", F.expr(f"complete AND row_after AND in_cal AND slot <= {slots}"))
 
 
-def rejects_from_placed(placed: DataFrame, slots: int = 6, batch_col: str | None = None) -> DataFrame:
-    """Staged steps the load does not store, with the first reason that applies."""
-    reason = F.expr(
+def reject_reason(slots: int = 6) -> Column:
+    """Why a placed step is not stored: the first reason that applies."""
+    return F.expr(
         "CASE WHEN NOT complete THEN 'missing_value'"
         f" WHEN slot > {slots} THEN 'slot_overflow'"
         " WHEN NOT in_cal THEN 'date_not_in_calendar'"
         " WHEN slot = 1 AND _batch_key IS NULL THEN 'no_product_version'"
         " WHEN NOT row_after THEN 'no_fact_row' END"
     )
-    cols = ["ref_number", "operation_sequence", "step_name", "start_date", "end_date", "slot", reason.alias("reason")]
+
+
+def rejects_from_placed(placed: DataFrame, slots: int = 6, batch_col: str | None = None) -> DataFrame:
+    """Staged steps the load does not store, with the first reason that applies."""
+    cols = ["ref_number", "operation_sequence", "step_name", "start_date", "end_date", "slot", reject_reason(slots).alias("reason")]
     if batch_col is not None:
         cols.append(F.col(_BATCH).alias(batch_col))
     return placed.filter(~F.col("filled")).select(*cols)

@@ -26,7 +26,7 @@ from shopfloor.operators.quality import (
     check_not_null,
     check_primary_key,
 )
-from shopfloor.operators.relational import broadcast_if_bounded, flatten_hierarchy
+from shopfloor.operators.relational import broadcast_if_bounded, flatten_hierarchy, row_changes
 from shopfloor.operators.scd import (
     DIM_COLUMNS,
     VERSION_KEY,
@@ -433,9 +433,9 @@ def load_work_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return published(spark, warehouse, "fact_work_order")
 
 
-def write_fact(attempt: RunAttempt, rows: DataFrame) -> DataFrame:
-    """Write fact rows in blocks of orders; returns them read back."""
-    attempt.write_parts("fact_work_order", rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"])
+def write_fact(attempt: RunAttempt, rows: DataFrame, whole: bool = False) -> DataFrame:
+    """Write fact rows in blocks of orders, or with ``whole`` the fact anew; returns them read back."""
+    attempt.write_parts("fact_work_order", rows.withColumn(BLOCK_COL, order_block()), BLOCK_COL, sort_within=["ref_number"], whole=whole)
     return rows.sparkSession.read.schema(FACT_WORK_ORDER).parquet(f"{attempt.folder}/fact_work_order")
 
 
@@ -483,6 +483,25 @@ def width_violations(stages: dict[str, DataFrame], run_ts: dt.datetime) -> DataF
     return counted.select(at.alias("run_ts"), "table_column", "value", F.char_length("value").cast("bigint").alias("size"), "staged_rows")
 
 
+def _switches(spark: SparkSession, warehouse: str) -> WarehouseStore:
+    return WarehouseStore(spark, f"{warehouse}/control", commit_table="holds")
+
+
+def hold_table(spark: SparkSession, warehouse: str, table: str, held: bool = True) -> None:
+    """Switch the load of a warehouse table off, or on again, for all runs from now on."""
+    switches = _switches(spark, warehouse)
+    since = WarehouseStore(spark, warehouse).published_folder() or ""
+    rows = {name: since_ for name, since_ in held_tables(spark, warehouse).items() if name != table} | ({table: since} if held else {})
+    marker = spark.createDataFrame([("", ""), *rows.items()], "table string, since string")
+    switches.begin_named(f"switch-{len(switches.committed_runs()):06d}").commit(marker)
+
+
+def held_tables(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """Tables whose load is switched off, with the attempt that was published when that was done."""
+    rows = _switches(spark, warehouse).read("holds")
+    return {} if rows is None else {r.table: r.since for r in rows.filter("table <> ''").collect()}
+
+
 def run_load(
     spark: SparkSession,
     source_dir: str,
@@ -490,6 +509,7 @@ def run_load(
     run_ts: dt.datetime,
     slots: int = 6,
     on_table_written: Callable[[str], None] | None = None,
+    change_feed: bool = False,
 ) -> str:
     """One warehouse run: calendar, product dimension, fact; publish; advance marks.
 
@@ -500,6 +520,11 @@ def run_load(
     run. Any failure leaves the previous state published and the marks
     unmoved, and the run can simply be started again. Returns the attempt
     folder.
+
+    While ``dim_product`` is held (see ``hold_table``), products are staged but
+    the dimension stays as it is; ``maintenance.release_products`` loads them
+    later. ``change_feed`` adds the fact rows that the run changed as the table
+    ``fact_changes``.
     """
     store = WarehouseStore(spark, warehouse)
     stored_marks = store.read("watermarks")
@@ -521,6 +546,9 @@ def run_load(
         if stored_dim is None:
             stored_dim = empty_dimension(spark)
         stage = extract_products_rows(src["product"], src["cost_history"], src["subcategory"], src["category"], product_mark, run_ts)
+        if "dim_product" in held_tables(spark, warehouse):
+            written("stage_product", stage)
+            return written("dim_product", stored_dim, ["product_number", "cost_start_date"])
         return write_dimension(written, stored_dim, stage)
 
     def step_stage() -> DataFrame:
@@ -535,24 +563,48 @@ def run_load(
         steps_f = pool.submit(step_stage)
     calendar, dim, steps = calendar_f.result(), dim_f.result(), steps_f.result()
 
-    # Only the fact blocks of the batch's orders are read, merged and rewritten.
-    blocks = touched_blocks(steps)
-    prior = store.read_latest_parts("fact_work_order", FACT_WORK_ORDER, BLOCK_COL, blocks)
-    fact_rows, rejects = merge_steps(prior, steps, dim, slots, materialize=lambda placed: written("numbered_steps", placed))
-
-    def fact_table() -> DataFrame:
-        out = write_fact(attempt, fact_rows)
-        notify("fact_work_order")
-        return out
-
     # Texts too long for their columns are recorded and loaded all the same.
     stages = {"stage_product": spark.read.parquet(f"{attempt.folder}/stage_product"), "stage_steps": steps}
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        fact_f = pool.submit(fact_table)
-        rejects_f = pool.submit(written, "step_rejects", rejects)
+    with ThreadPoolExecutor(max_workers=2) as pool:
         widths_f = pool.submit(written, "width_violations", width_violations(stages, run_ts))
-    fact, _, _ = fact_f.result(), rejects_f.result(), widths_f.result()
+        fact_f = pool.submit(merge_into_fact, store, attempt, steps, dim, written, slots, change_feed=change_feed)
+    fact, _ = fact_f.result(), widths_f.result()
+    notify("fact_work_order")
+    publish(attempt, calendar, dim, fact, inc.watermarks_table(spark, marks, ["work_order", "product_cost", "date"], run_ts), slots)
+    return attempt.folder
+
+
+def merge_into_fact(
+    store: WarehouseStore,
+    attempt: RunAttempt,
+    steps: DataFrame,
+    dim: DataFrame,
+    write: Callable[..., DataFrame] | None = None,
+    slots: int = 6,
+    batch_col: str | None = None,
+    change_feed: bool = False,
+) -> DataFrame:
+    """Merge staged steps into the published fact and write its new rows and the rejected steps; returns the blocks written.
+
+    Only the fact blocks of the batch's orders are read, merged and rewritten.
+    With ``change_feed`` the rows that differ from the published ones are
+    written as ``fact_changes``, too.
+    """
+    write = write or attempt.write
+    prior = store.read_latest_parts("fact_work_order", FACT_WORK_ORDER, BLOCK_COL, touched_blocks(steps))
+    rows, rejects = merge_steps(prior, steps, dim, slots, batch_col=batch_col, materialize=lambda placed: write("numbered_steps", placed))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_f = pool.submit(write_fact, attempt, rows)
+        rejects_f = pool.submit(write, "step_rejects", rejects)
+    fact, _ = fact_f.result(), rejects_f.result()
+    if change_feed:
+        before = prior if prior is not None else store.spark.createDataFrame([], FACT_WORK_ORDER)
+        write("fact_changes", row_changes(before, fact.select(before.columns), "ref_number"))
+    return fact
+
 
+def publish(attempt: RunAttempt, calendar: DataFrame, dim: DataFrame, fact: DataFrame, marks: DataFrame, slots: int = 6) -> None:
+    """Check the written tables and publish them by writing the watermarks."""
     date_cols = [f"step{n}_{r}_date_id" for n in range(1, slots + 1) for r in ("start", "end")]
     assert_clean(
         {
@@ -562,8 +614,7 @@ def run_load(
             "fact date references": check_foreign_key(fact, date_cols, calendar, "date_id"),
         }
     )
-    attempt.commit(inc.watermarks_table(spark, marks, ["work_order", "product_cost", "date"], run_ts))
-    return attempt.folder
+    attempt.commit(marks)
 
 
 def published(spark: SparkSession, warehouse: str, table: str) -> DataFrame:

@@ -6,6 +6,11 @@ Sources are read with these schemas and nothing is inferred. Money is
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS = T.TimestampNTZType()
@@ -131,6 +136,16 @@ DIM_PRODUCT = _struct(
     ("standard_cost", MONEY),
 )
 
+# What a product version has in columns that a load leaves out.
+DIM_PRODUCT_DEFAULTS = {"subcategory_name": "NONE", "category_name": "NONE", "cost_end_date": dt.date(9999, 12, 31), "standard_cost": 0}
+
+
+def with_defaults(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
+    """Add the columns of ``schema`` that ``rows`` lacks and ``defaults`` names, filled with their defaults."""
+    absent = {f.name: F.lit(defaults[f.name]).cast(f.dataType) for f in schema if f.name not in rows.columns and f.name in defaults}
+    return rows.withColumns(absent)
+
+
 STAGE_STEPS = _struct(
     ("work_order_id", T.StringType()),
     ("product_number", T.StringType()),

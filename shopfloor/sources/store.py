@@ -19,13 +19,15 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_TABLE = "watermarks"
 
 
 PARTS_SUFFIX = "__parts"
+# In a list of parts: the table was written whole, so older copies of any part no longer count.
+WHOLE = -1
 
 
 def run_folder_name(run_ts: dt.datetime) -> str:
@@ -33,6 +35,11 @@ def run_folder_name(run_ts: dt.datetime) -> str:
     return "run-" + run_ts.strftime("%Y%m%dT%H%M%S")
 
 
+def attempt_of(table: str) -> Column:
+    """Run and attempt of the row's file. The folders above may be written differently there, as blanks are encoded."""
+    return F.regexp_extract("_metadata.file_path", r"([^/]+/attempt-[^/]+)/" + table + r"/[^/]+$", 1)
+
+
 class WarehouseStore:
     """Reads the published state of a warehouse root and opens new attempts."""
 
@@ -47,13 +54,13 @@ class WarehouseStore:
         try:
             paths = (
                 self.spark.read.parquet(pattern)
-                .select(F.regexp_extract("_metadata.file_path", r"^(.*)/" + self.commit_table + r"/[^/]+$", 1).alias("folder"))
+                .select(attempt_of(self.commit_table).alias("folder"))
                 .distinct()
                 .collect()
             )
         except AnalysisException:
             return []
-        return sorted({r.folder for r in paths if r.folder})
+        return sorted(f"{self.root}/{r.folder}" for r in paths if r.folder)
 
     def published_folder(self) -> str | None:
         attempts = self.committed_attempts()
@@ -78,12 +85,12 @@ class WarehouseStore:
         if not committed:
             return None
         lists = [f"{folder}/{table}{PARTS_SUFFIX}" for folder in committed]
-        listed = self.spark.read.schema(f"{part_col} int").parquet(*lists).withColumn(
-            "_folder", F.regexp_extract("_metadata.file_path", r"^(.*)/" + table + PARTS_SUFFIX + r"/[^/]+$", 1)
-        )
+        listed = self.spark.read.schema(f"{part_col} int").parquet(*lists).withColumn("_folder", attempt_of(table + PARTS_SUFFIX))
         newest: dict[int, str] = {}
         for row in listed.groupBy(part_col).agg(F.max("_folder").alias("_folder")).collect():
-            newest[row[part_col]] = row["_folder"]
+            newest[row[part_col]] = f"{self.root}/{row['_folder']}"
+        whole = newest.pop(WHOLE, "")
+        newest = {part: folder for part, folder in newest.items() if folder >= whole}
         wanted = sorted(newest if parts is None else set(parts) & set(newest))
         if not wanted:
             return self.spark.createDataFrame([], schema)
@@ -122,13 +129,14 @@ class RunAttempt:
         self.written.append(table)
         return self.spark.read.parquet(path)
 
-    def write_parts(self, table: str, df: DataFrame, part_col: str, sort_within: list[str] | None = None) -> list[int]:
+    def write_parts(self, table: str, df: DataFrame, part_col: str, sort_within: list[str] | None = None, whole: bool = False) -> list[int]:
         """Write ``df`` partitioned by the integer ``part_col``; returns the parts written.
 
         Each part goes to one task (parts are bounded in size by the caller's
         choice of part column), so every part is one file. The list of parts
         written goes next to the table, so readers can assemble the newest copy
-        of every part across runs without listing folders.
+        of every part across runs without listing folders. With ``whole`` the
+        table is replaced: parts that ``df`` lacks are gone.
         """
         out = df.repartition(part_col)
         if sort_within:
@@ -137,7 +145,7 @@ class RunAttempt:
         out.write.mode("errorifexists").partitionBy(part_col).parquet(path)
         written = self.spark.read.schema(f"{part_col} int").parquet(path)
         parts = sorted(r[0] for r in written.select(part_col).distinct().collect())
-        self.spark.createDataFrame([(p,) for p in parts], f"{part_col} int").coalesce(1).write.mode("errorifexists").parquet(
+        self.spark.createDataFrame([(p,) for p in ([WHOLE] if whole else []) + parts], f"{part_col} int").coalesce(1).write.mode("errorifexists").parquet(
             f"{path}{PARTS_SUFFIX}"
         )
         self.written.append(table)

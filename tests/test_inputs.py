@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from shopfloor.streaming import feeds
 
 def copy_with(sf_small, target, table, rows, files=1):
     """A copy of the source folder with another version of one table, stored as a folder of files."""
-    shutil.copytree(sf_small, target, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    target.mkdir()
+    for path in Path(sf_small).glob("*.parquet"):
+        if path.name != f"{table}.parquet":
+            (shutil.copytree if path.is_dir() else shutil.copyfile)(path, target / path.name)
     rows.repartition(files).write.parquet(f"{target}/{table}.parquet")
     return str(target)
 

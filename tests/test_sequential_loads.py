@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from oracle import duckdb_rows
 from shopfloor.plans import warehouse
 from shopfloor.streaming import feeds
 from simulate import apply_batches, fact_rows, load_dimension, spark_fact_rows
+from test_inputs import copy_with
 
 
 def _rows(source_dir, sql):
@@ -85,3 +88,18 @@ def test_restarted_streams_apply_no_batch_twice(spark, sf_small, tmp_path):
     dim = feeds.run_dimension_stream(spark, sf_small, dim_root)
     dim_replayed = feeds.run_dimension_stream(spark, sf_small, dim_root, checkpoint=str(tmp_path / "fresh-dim-checkpoint"))
     assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, dim_replayed.collect()))
+
+
+def test_streams_take_new_files_after_a_lost_checkpoint(spark, sf_small, tmp_path):
+    """Days are split between two deliveries, and the second one is read with a new checkpoint."""
+    plant = copy_with(sf_small, tmp_path / "plant", "routing", spark.read.parquet(f"{sf_small}/routing.parquet").limit(0))
+    for table, run in (("routing", feeds.run_fact_stream), ("cost_history", feeds.run_dimension_stream)):
+        rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        late = (F.col("modified_at") >= "2016-07-01") & ((F.col("modified_at") >= "2016-07-02") | (F.xxhash64(*rows.columns) % 2 == 0))
+        target = copy_with(plant, tmp_path / f"only-{table}", table, rows.filter(~late))
+        root = str(tmp_path / f"state-{table}")
+        run(spark, target, root)
+        rows.filter(late).write.mode("append").parquet(f"{target}/{table}.parquet")
+        found = run(spark, target, root, checkpoint=str(tmp_path / f"new-{table}"))
+        whole = run(spark, copy_with(plant, tmp_path / f"all-{table}", table, rows), str(tmp_path / f"whole-{table}"))
+        assert found.count() > 0 and found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
