@@ -8,7 +8,8 @@ joined back only to the terms that the report shows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.text_columns import lower_ascii, matches
+from shopfloor.llm.batches import in_pieces
+from shopfloor.llm.hashing import word_hashes
 from shopfloor.operators.aggregates import top_k_per_group
 from shopfloor.operators.relational import broadcast_if_bounded, join_per_key
 from shopfloor.session import scratch_path
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
+# What becomes of each byte of a text: A-Z get lower case, other ASCII characters but a-z part the terms.
+FOLDED = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 _ROWS_PER_BUCKET, _CELLS_AT_ONCE = 1 << 20, 1 << 20
 
 
@@ -33,6 +36,53 @@ def _stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _terms(texts: pa.Array) -> list[list[bytes]]:
+    return [(t or "").encode("utf-8", "surrogatepass").translate(FOLDED).split() for t in texts.to_pylist()]
+
+
+def _digests(terms: list[bytes], bits: int) -> np.ndarray:
+    return (word_hashes(terms) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _distinct_terms(texts: DataFrame, bits: int) -> DataFrame:
+    """``term`` and ``digest`` of all terms."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            terms = list(set(chain.from_iterable(_terms(batch.column("text")))))
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()).cast(pa.string()), pa.array(_digests(terms, bits))], ["term", "digest"])
+
+    return texts.mapInArrow(found, "term string, digest long").distinct()
+
+
+def _term_counts(docs: DataFrame, shared: list[int], bits: int) -> DataFrame:
+    """Occurrences ``n`` and ``docs`` of each digest by language and source; ``term`` only for ``shared`` digests."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            by_doc = _terms(batch.column("text"))
+            words = list(chain.from_iterable(by_doc))
+            digests, word = np.unique(_digests(words, bits), return_inverse=True)
+            texts: dict[bytes, int] = {}
+            for k in np.flatnonzero(np.isin(digests, shared)[word]):
+                at = texts.setdefault(words[k], len(digests) + len(texts))
+                word[k] = at
+            digests = np.concatenate([digests, _digests(list(texts), bits)])
+            term = pa.array([None] * (len(digests) - len(texts)) + [t.decode() for t in texts], pa.string())
+            lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            doc, width = np.repeat(np.arange(len(by_doc)), [len(x) for x in by_doc]), max(1, len(digests))
+            keys, n = np.unique(group[doc] * width + word, return_counts=True)
+            once = np.unique(doc * width + word)
+            _, docs_ = np.unique(group[once // width] * width + once % width, return_counts=True)
+            where, which = keys // width, keys % width
+            names = [lang.dictionary.take(pa.array(where // max(1, len(source.dictionary)))), source.dictionary.take(pa.array(where % max(1, len(source.dictionary))))]
+            yield pa.RecordBatch.from_arrays([*names, pa.array(digests[which]), term.take(pa.array(which)), pa.array(n), pa.array(docs_)], ["lang", "source", "digest", "term", "n", "docs"])
+
+    rows = docs.mapInArrow(counted, "lang string, source string, digest long, term string, n long, docs long")
+    return rows.groupBy("lang", "source", "digest", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """1 + the whole billionths of ``count + 1`` in ``total + terms``, exact for counts of any size."""
     parts = F.lit(SCALE).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)")
@@ -71,7 +121,7 @@ def _between_sources(groups: pa.Table, rows: pa.Table) -> pa.Table:
 
 
 def source_divergence(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", least_docs: int = 3, most_terms: int = 200, digest: Callable[[Column], Column] = F.xxhash64
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", least_docs: int = 3, most_terms: int = 200, digest_bits: int = 64
 ) -> DataFrame:
     """``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``, from the greatest value down in each source and part.
 
@@ -84,22 +134,15 @@ def source_divergence(
     in its language. Null texts, languages and sources count as empty ones;
     sources without terms take part in all pairs. Ties are ranked by item.
     """
-    named = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"))], lower_ascii(F.col(text_col)).alias("text"))
-    found = matches(F.col("text"), TERM)
-
-    distinct = named.select(F.explode(found).alias("term")).distinct().withColumn("digest", digest(F.col("term")))
-    terms = _stored(distinct, "divergence-terms")
-    shared = terms.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")).filter("least < greatest")
+    named = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))])
+    terms = _stored(_distinct_terms(named.select("text"), digest_bits), "divergence-terms")
+    several = terms.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")).filter("least < greatest")
+    # Terms that share a digest are numbered from 1, all others have number 0. With 64 bits hardly
+    # any do: among a billion distinct terms one pair in 37 corpora, so their digests fit anywhere.
     by_digest = Window.partitionBy("digest").orderBy("term")
-    # Terms that share a digest, of which few are ever expected, are numbered from 1; all others have number 0.
-    split = _stored(terms.join(shared.select("digest"), "digest", "left_semi").withColumn("number", F.row_number().over(by_digest)), "divergence-split")
-
-    # A term counts once for each occurrence, and once more for the document.
-    once = F.transform(F.array_distinct(found), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs")))
-    each = F.transform(found, lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs")))
-    rows = named.select("lang", "source", F.explode(F.concat(each, once)).alias("t")).select("lang", "source", "t.*")
-    rows = rows.withColumn("digest", digest(F.col("term"))).join(broadcast_if_bounded(split), ["digest", "term"], "left")
-    counts = rows.groupBy("lang", "source", "digest", F.coalesce("number", F.lit(0)).alias("number")).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    split = _stored(terms.join(several.select("digest"), "digest", "left_semi").withColumn("number", F.row_number().over(by_digest)), "divergence-split")
+    shared = [r.digest for r in split.select("digest").distinct().collect()]
+    counts = _term_counts(named, shared, digest_bits).join(broadcast_if_bounded(split), ["digest", "term"], "left").fillna(0, ["number"]).drop("term")
     of_term = Window.partitionBy("lang", "digest", "number")
     placed = counts.withColumns({"lang_docs": F.sum("docs").over(of_term), "lang_n": F.sum("n").over(of_term), "first": F.col("source") == F.min("source").over(of_term)})
     kept = _stored(placed.filter(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"), "divergence-counts")

@@ -69,7 +69,7 @@ def divergence(rows, least=3, most=200):
     counts, docs, groups = defaultdict(Counter), defaultdict(Counter), set()
     for text, lang, source in rows:
         lang, source = lang or "", source or ""
-        terms = re.findall(source_divergence.TERM, (text or "").translate(LOWER))
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
         groups.add((lang, source))
         counts[lang, source].update(terms)
         docs[lang].update(set(terms))
@@ -110,7 +110,7 @@ def test_source_divergence(sourced, most):
 
 def test_terms_that_share_a_digest_are_told_apart(sourced):
     docs, rows = sourced
-    found = source_divergence.source_divergence(docs, digest=lambda term: F.length(term).cast("long"))
+    found = source_divergence.source_divergence(docs, digest_bits=5)
     assert {tuple(r) for r in found.collect()} == divergence(rows)
     assert source_divergence.source_divergence(docs.limit(0)).isEmpty()
 
