@@ -25,8 +25,10 @@ from shopfloor.llm.token_counts import _SEAM, PieceCounts
 from shopfloor.operators.relational import broadcast_if_bounded
 
 BLOCK_IDS = 1 << 20
-_PIECES_KEPT = 500_000
+_PIECES_KEPT = 1_000_000
 _JOINED = 256
+_SPACE = r"[\s\pZ\x{85}\x{1C}-\x{1F}\x{0B}]"
+_EDGES = f"^$|^{_SPACE}|{_SPACE}$"
 
 
 class PieceIds:
@@ -51,20 +53,21 @@ class PieceIds:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def numbers(self, pieces: list[str]) -> np.ndarray:
-        """The place of each piece in the tables, after adding those that are new."""
-        new = list(dict.fromkeys(p for p in pieces if p not in self.known))
-        # A space, then no white space at either end: several such pieces can be encoded as one text and told apart after.
-        plain = [p for p in new if self.seams and p[:1] == " " and p.find(" ", 1) < 0 and not p[1:2].isspace() and not p[-1:].isspace() and not any(a in p for a in self.added)]
-        whole = set(new).difference(plain)
-        rest = [p for p in new if p in whole]
-        joined = self._encode(["".join(plain[k : k + _JOINED]) for k in range(0, len(plain), _JOINED)])
-        ids = np.concatenate([np.zeros(0, np.uint32), *joined])
-        starts = np.flatnonzero(self.spaced[ids])
-        single = self._encode(rest)
-        self.known.update(zip([*plain, *rest], range(len(self.lengths), len(self.lengths) + len(new)), strict=True))
-        self.lengths = np.concatenate([self.lengths, np.diff(np.append(starts, len(ids))), [len(x) for x in single]]).astype(np.int64)
-        self.ids = np.concatenate([self.ids, ids, *single])
+    def numbers(self, pieces: list[str], plain: bool = False) -> np.ndarray:
+        """The place of each piece in the tables, after adding those that are new.
+
+        ``plain`` pieces begin with their only space and have no white space
+        beside it or at the end. Many of them are encoded as one text, in which
+        each begins with a token of the vocabulary that begins with a space.
+        """
+        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        if new:
+            at_once = _JOINED if plain else 1
+            ids = self._encode(["".join(new[k : k + at_once]) for k in range(0, len(new), at_once)])
+            joined = np.concatenate(ids)
+            lengths = np.diff(np.append(np.flatnonzero(self.spaced[joined]), len(joined))) if plain else [len(x) for x in ids]
+            self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new)), strict=True))
+            self.lengths, self.ids = np.concatenate([self.lengths, lengths]).astype(np.int64), np.concatenate([self.ids, joined])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,21 +78,22 @@ class PieceIds:
         words = pc.split_pattern(texts, " ")
         ends = np.diff(words.offsets.to_numpy()).cumsum()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary
         # Texts with white space next to a space, or with added tokens, are cut with more care.
-        rough = np.array([not w or w[0].isspace() or w[-1].isspace() or any(a in w for a in self.added) for w in distinct], bool)
+        rough = pc.match_substring_regex(distinct, _EDGES).to_numpy(zero_copy_only=False)
+        for token in self.added:
+            rough |= pc.match_substring(distinct, token).to_numpy(zero_copy_only=False)
         word = coded.indices.to_numpy()
         first = np.zeros(len(word), bool)
         first[np.append(0, ends[:-1])[: len(ends)]] = True
         careful = np.logical_or.reduceat(rough[word], np.flatnonzero(first)) if len(word) else np.zeros(0, bool)
         careful |= not self.seams
         easy = np.repeat(~careful, np.diff(np.append(0, ends)))
-        number = np.zeros(len(word), np.int64)
         used = np.flatnonzero(np.bincount(word[easy & ~first], minlength=len(distinct)))
         place = np.zeros(len(distinct), np.int64)
-        place[used] = self.numbers([" " + distinct[k] for k in used])
-        number[:] = place[word]
-        number[easy & first] = self.numbers([distinct[k] for k in word[easy & first]])
+        place[used] = self.numbers([" " + w for w in distinct.take(used).to_pylist()], plain=True)
+        number = place[word]
+        number[easy & first] = self.numbers(distinct.take(word[easy & first]).to_pylist())
         pieces = np.split(number, ends[:-1]) if careful.any() else []
         for k in np.flatnonzero(careful):
             text = texts[k].as_py()
