@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.expressions import ref_number
+from shopfloor.functions.expressions import date_key, ref_number
 from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START
 from shopfloor.operators.relational import join_per_key
 from shopfloor.operators.scd import version_as_of
@@ -316,3 +316,24 @@ def merge_steps(
     if materialize is not None:
         placed = materialize(placed)
     return fact_from_placed(prior, placed, slots), rejects_from_placed(placed, slots, batch_col)
+
+
+def step_rows(held: DataFrame | None, placed: DataFrame) -> DataFrame:
+    """One row per step of a batch whose order has a fact row, however many steps it has.
+
+    ``held`` has the rows of earlier batches, or None. Steps are numbered after
+    the order's highest slot there and keep its product version.
+    """
+    kept = placed.filter("complete AND in_cal AND row_after")
+    if held is None:
+        kept = kept.withColumns({"_last": F.lit(0), "_key": F.lit(None).cast("bigint")})
+    else:
+        state = held.groupBy("ref_number").agg(F.max("slot").alias("_last"), F.max("product_key").alias("_key"))
+        kept = join_per_key(kept, state, "ref_number", "left")
+    return kept.select(
+        "ref_number", (F.coalesce("_last", F.lit(0)) + F.col("rank")).cast("int").alias("slot"),
+        F.when(F.col("opened"), F.col("_batch_key")).otherwise(F.col("_key")).alias("product_key"),
+        "operation_sequence", "step_name", "start_date", "end_date",
+        date_key(F.col("start_date")).alias("start_date_id"), date_key(F.col("end_date")).alias("end_date_id"),
+        F.datediff("end_date", "start_date").alias("lag"), "planned_cost", "actual_cost", order_block().alias(BLOCK_COL),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from shopfloor.functions.expressions import as_day, days_between, fill_none, month_start
 from shopfloor.operators.aggregates import histogram_percentiles, top_k_per_group
-from shopfloor.operators.dates import month_ends
+from shopfloor.operators.dates import CALENDAR_END, CALENDAR_START, month_ends
 from shopfloor.operators.relational import broadcast_if_bounded, flatten_hierarchy
 from shopfloor.operators.routing import (
     ROUTING_RULES,
@@ -188,6 +188,35 @@ def step_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("location_id", F.col("steps").cast("bigint"), "p50", "p90", "p99")
 
 
+def waiting_time_by_work_center(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long orders wait before each work center after all their earlier steps have ended.
+
+    Of an order's steps that start on one day only the first can have waited:
+    a step ends no earlier than it starts. So the ordered scan runs over the days
+    of an order, and all other steps are counted as waits of 0 days.
+    """
+    routing = read_source(spark, source_dir, "routing")
+    steps = latest_step_versions(routing, columns=[], ties=["actual_start_date"]).select(
+        "work_order_id", "operation_sequence", "location_id", as_day("actual_start_date").alias("s"), as_day("actual_end_date").alias("e")
+    ).filter((F.col("s") >= F.lit(CALENDAR_START)) & (F.col("e") <= F.lit(CALENDAR_END)) & (F.col("s") <= F.col("e")))
+    days = steps.groupBy("work_order_id", "s").agg(F.min(F.struct("operation_sequence", "location_id")).alias("first"), F.max("e").alias("e"))
+    earlier = Window.partitionBy("work_order_id").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = days.select(F.col("first.location_id").alias("location_id"), F.greatest(F.datediff("s", F.max("e").over(earlier)), F.lit(0)).alias("wait"), F.max("e").over(earlier).isNotNull().alias("waits"))
+    counted = firsts.groupBy("location_id", "wait", "waits").agg(F.count(F.lit(1)).alias("n"))
+    waits = counted.filter("waits").select("location_id", "wait", "n")
+    others = steps.groupBy("location_id").agg(F.count(F.lit(1)).alias("n")).unionByName(counted.select("location_id", (-F.col("n")).alias("n")))
+    zeros = others.groupBy("location_id").agg(F.sum("n").alias("n")).select("location_id", F.lit(0).alias("wait"), "n")
+    hist = waits.unionByName(zeros).groupBy("location_id", "wait").agg(F.sum("n").alias("n")).filter("n > 0")
+    place = Window.partitionBy("location_id")
+    upto = place.orderBy("wait").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumns({"upto": F.sum("n").over(upto), "steps": F.sum("n").over(place)})
+    shares = [F.min(F.when(F.col("upto") * 10 >= F.col("steps") * tenths, F.col("wait"))).alias(name) for name, tenths in (("p50", 5), ("p90", 9))]
+    return ranked.groupBy("location_id").agg(
+        F.max("steps").alias("steps"), F.coalesce(F.sum(F.when(F.col("wait") > 0, F.col("n"))), F.lit(0)).alias("waited_steps"),
+        F.sum(F.col("wait") * F.col("n")).alias("wait_days"), *shares, F.max("wait").alias("longest_wait"),
+    )
+
+
 def location_busy_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each work center's step intervals merged into continuous busy periods.
 
@@ -623,6 +652,28 @@ SELECT location_id, max(n) AS steps,
 FROM r GROUP BY location_id
 """
 
+WAITING_TIME_BY_WORK_CENTER_SQL = """
+WITH latest AS (
+    SELECT * FROM routing QUALIFY row_number() OVER (
+        PARTITION BY work_order_id, operation_sequence
+        ORDER BY modified_at DESC NULLS LAST, actual_cost DESC NULLS LAST, actual_end_date DESC NULLS LAST, location_id DESC NULLS LAST, actual_start_date DESC NULLS LAST) = 1
+),
+steps AS (
+    SELECT *, CAST(actual_start_date AS DATE) AS s, CAST(actual_end_date AS DATE) AS e FROM latest
+    WHERE CAST(actual_start_date AS DATE) >= DATE '2010-01-01' AND CAST(actual_end_date AS DATE) <= DATE '2021-01-01'
+      AND CAST(actual_start_date AS DATE) <= CAST(actual_end_date AS DATE)
+),
+waits AS (
+    SELECT location_id, greatest(date_diff('day', max(e) OVER (
+        PARTITION BY work_order_id ORDER BY s, operation_sequence ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s), 0) AS wait,
+        row_number() OVER (PARTITION BY work_order_id ORDER BY s, operation_sequence) AS place
+    FROM steps
+)
+SELECT location_id, count(*) AS steps, count(*) FILTER (WHERE wait > 0) AS waited_steps, CAST(sum(wait) AS BIGINT) AS wait_days,
+       CAST(quantile_disc(wait, 0.5) AS INT) AS p50, CAST(quantile_disc(wait, 0.9) AS INT) AS p90, CAST(max(wait) AS INT) AS longest_wait
+FROM waits WHERE place > 1 GROUP BY location_id
+"""
+
 LOCATION_BUSY_PERIODS_SQL = "WITH " + LATEST_STEPS_CTE + """
 , iv AS (
     SELECT location_id, CAST(actual_start_date AS DATE) AS s, CAST(actual_end_date AS DATE) AS e

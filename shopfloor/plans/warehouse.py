@@ -38,7 +38,7 @@ from shopfloor.operators.scd import (
     scd2_insert_versions,
     version_as_of,
 )
-from shopfloor.operators.snapshot import BLOCK_COL, continue_numbering, merge_steps, number_steps, order_block, touched_blocks
+from shopfloor.operators.snapshot import BLOCK_COL, continue_numbering, merge_steps, number_steps, order_block, reject_reason, step_rows, touched_blocks
 from shopfloor.schemas import DIM_PRODUCT, FACT_WORK_ORDER
 from shopfloor.session import scratch_path
 from shopfloor.sources.files import read_source, read_sources
@@ -54,6 +54,8 @@ PREVIEW_RUN_TS = dt.datetime(2021, 3, 2)
 # End of the data period, for "as of" views of the dimension.
 PERIOD_END = dt.date(2020, 12, 31)
 
+# Table that marks a batch whose rejects stand for all earlier ones.
+SETTLED = "rejects_settled"
 PRODUCT_SOURCES = ["product", "cost_history", "subcategory", "category"]
 STEP_SOURCES = ["routing", "work_order", "product", "work_center"]
 # Characters that the warehouse's text columns are meant to hold.
@@ -510,6 +512,9 @@ def run_load(
     slots: int = 6,
     on_table_written: Callable[[str], None] | None = None,
     change_feed: bool = False,
+    step_fact: bool = False,
+    calendar_end: dt.date | None = None,
+    routing: DataFrame | None = None,
 ) -> str:
     """One warehouse run: calendar, product dimension, fact; publish; advance marks.
 
@@ -524,7 +529,11 @@ def run_load(
     While ``dim_product`` is held (see ``hold_table``), products are staged but
     the dimension stays as it is; ``maintenance.release_products`` loads them
     later. ``change_feed`` adds the fact rows that the run changed as the table
-    ``fact_changes``.
+    ``fact_changes``. ``step_fact`` adds the batch's steps to ``fact_step``, which
+    takes any number of steps per order; set it for all runs of a warehouse or for none.
+    ``calendar_end`` makes the calendar longer from this run on; steps rejected
+    because their dates were missing from it are then offered again.
+    ``routing`` replaces the source's routing rows.
     """
     store = WarehouseStore(spark, warehouse)
     stored_marks = store.read("watermarks")
@@ -532,7 +541,14 @@ def run_load(
     product_mark = inc.mark_of(marks, "product_cost")
     step_mark = inc.mark_of(marks, "work_order")
 
-    src = _sources(spark, source_dir, LOAD_SOURCES)
+    src = _sources(spark, source_dir, LOAD_SOURCES) | ({} if routing is None else {"routing": routing})
+    known_end = stored_calendar_end(store)
+    last_day = max(calendar_end or known_end, known_end)
+    retried, settled = None, None
+    if last_day > known_end and stored_marks is not None:
+        waiting = open_rejects(store)
+        now_known = F.coalesce((F.col("reason") == "date_not_in_calendar") & F.col("start_date").between(CALENDAR_START, last_day) & F.col("end_date").between(CALENDAR_START, last_day), F.lit(False))
+        retried, settled = waiting.filter(now_known), waiting.filter(~now_known)
     attempt = store.begin(run_ts)
     notify = on_table_written or (lambda name: None)
 
@@ -553,27 +569,53 @@ def run_load(
 
     def step_stage() -> DataFrame:
         steps = extract_steps_rows(src["routing"], src["work_order"], src["product"], src["work_center"], step_mark, run_ts)
-        return written("stage_steps", steps)
+        return written("stage_steps", steps if retried is None else steps.unionByName(retried.select(steps.columns)))
 
     # The calendar, the product dimension and the step stage do not depend on
     # each other: their jobs are submitted together and run side by side.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        calendar_f = pool.submit(written, "dim_date", date_dimension(spark, CALENDAR_START, CALENDAR_END))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        calendar_f = pool.submit(written, "dim_date", date_dimension(spark, CALENDAR_START, last_day))
         dim_f = pool.submit(product_dimension)
         steps_f = pool.submit(step_stage)
-    calendar, dim, steps = calendar_f.result(), dim_f.result(), steps_f.result()
+        read_f = pool.submit(written, "steps_read", inc.row_digests(inc.changed_since(src["routing"], "modified_at", step_mark, run_ts), "modified_at"))
+    calendar, dim, steps, _ = calendar_f.result(), dim_f.result(), steps_f.result(), read_f.result()
 
     # Texts too long for their columns are recorded and loaded all the same.
     stages = {"stage_product": spark.read.parquet(f"{attempt.folder}/stage_product"), "stage_steps": steps}
     with ThreadPoolExecutor(max_workers=2) as pool:
         widths_f = pool.submit(written, "width_violations", width_violations(stages, run_ts))
-        fact_f = pool.submit(merge_into_fact, store, attempt, steps, dim, written, slots, change_feed=change_feed)
+        fact_f = pool.submit(merge_into_fact, store, attempt, steps, dim, written, slots, change_feed=change_feed, calendar_end=last_day, settled=settled)
     fact, _ = fact_f.result(), widths_f.result()
+    if step_fact:
+        held = store.read_all("fact_step")
+        if held is not None:
+            held = held.filter(F.col(BLOCK_COL).isin(touched_blocks(steps)))
+        added = written("fact_step", step_rows(held, spark.read.parquet(f"{attempt.folder}/numbered_steps")), [BLOCK_COL, "ref_number", "slot"])
+        assert_clean({"step fact product reference": check_not_null(added, ["ref_number", "slot", "product_key"])})
     notify("fact_work_order")
     publish(attempt, calendar, dim, fact, inc.watermarks_table(spark, marks, ["work_order", "product_cost", "date"], run_ts), slots)
     return attempt.folder
 
 
+def stored_calendar_end(store: WarehouseStore) -> dt.date:
+    """The last day of the published calendar, or of the default one before the first run."""
+    calendar = store.read("dim_date")
+    return (None if calendar is None else calendar.agg(F.max("date_value")).first()[0]) or CALENDAR_END
+
+
+def open_rejects(store: WarehouseStore) -> DataFrame:
+    """Steps of all batches that are not in the fact, as last placed, with their ``reason``.
+
+    Each batch keeps its own. One that offers earlier rejects again also takes over
+    the rest of them, so batches before the last such one no longer count.
+    """
+    committed = store.committed_attempts()
+    takeovers = set(WarehouseStore(store.spark, store.root, SETTLED).committed_attempts()) & set(committed)
+    since = max(takeovers, default="")
+    placed = store.spark.read.parquet(*(f"{folder}/numbered_steps" for folder in committed if folder >= since))
+    return placed.filter(~F.col("filled")).withColumn("reason", reject_reason())
+
+
 def merge_into_fact(
     store: WarehouseStore,
     attempt: RunAttempt,
@@ -583,16 +625,28 @@ def merge_into_fact(
     slots: int = 6,
     batch_col: str | None = None,
     change_feed: bool = False,
+    calendar_end: dt.date | None = None,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """Merge staged steps into the published fact and write its new rows and the rejected steps; returns the blocks written.
 
     Only the fact blocks of the batch's orders are read, merged and rewritten.
     With ``change_feed`` the rows that differ from the published ones are
-    written as ``fact_changes``, too.
+    written as ``fact_changes``, too. ``settled`` holds what remains of earlier
+    rejects when the batch offers some of them again: it joins the batch's own
+    rejects, which then stand for all earlier ones.
     """
     write = write or attempt.write
     prior = store.read_latest_parts("fact_work_order", FACT_WORK_ORDER, BLOCK_COL, touched_blocks(steps))
-    rows, rejects = merge_steps(prior, steps, dim, slots, batch_col=batch_col, materialize=lambda placed: write("numbered_steps", placed))
+    calendar = (CALENDAR_START, calendar_end or stored_calendar_end(store))
+
+    def materialize(placed: DataFrame) -> DataFrame:
+        if settled is None:
+            return write("numbered_steps", placed)
+        write(SETTLED, store.spark.range(1))
+        return write("numbered_steps", placed.unionByName(settled.select(placed.columns)))
+
+    rows, rejects = merge_steps(prior, steps, dim, slots, calendar, batch_col, materialize)
     with ThreadPoolExecutor(max_workers=2) as pool:
         fact_f = pool.submit(write_fact, attempt, rows)
         rejects_f = pool.submit(write, "step_rejects", rejects)

@@ -73,6 +73,15 @@ class WarehouseStore:
             return None
         return self.spark.read.parquet(f"{folder}/{table}")
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """A table that runs only add to: the rows of all committed attempts, or None if none wrote it."""
+        names = [folder.removeprefix(f"{self.root}/") for folder in self.committed_attempts()]
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/*/attempt-*/{table}")
+        except AnalysisException:
+            return None
+        return rows.filter(attempt_of(table).isin(names))
+
     def read_latest_parts(self, table: str, schema, part_col: str, parts=None) -> DataFrame | None:
         """A partitioned table assembled from the newest committed copy of each part.
 
