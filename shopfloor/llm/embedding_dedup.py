@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components, local_roots
@@ -24,6 +24,7 @@ from shopfloor.session import cut_lineage
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 1_024
+QUERY_BLOCKS = 64  # least number of query blocks of a label, as far as it has QUERY_ROWS for each
 AUDITED = 256
 EXACT_ROWS = 64
 CONFIRMED = 1 << 14
@@ -220,16 +221,17 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
     Vectors link when their labels are equal and not null, their lengths agree
     and their cosine is ``least`` or more. A vector that is null, all zero or
     holds a null or non-finite component links with nothing. ``component_id`` is
-    the smallest id reachable by links. Repeated ids count as one vector in
+    the smallest id reachable by links. A row without an id has no links and no
+    component. Repeated ids count as one vector in
     ``component_id``, and links between them are not counted.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = "label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)"
+    usable = "vec_id is not null and label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)"
     good = rows.filter(usable).withColumn("length", F.size("embedding"))
     sizes = good.groupBy("label", "length").agg(F.count("*").alias("n"))
     cut = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 30))
 
-    def of_size(most: int) -> DataFrame:
+    def of_size(most: Column) -> DataFrame:
         pieces = sizes.withColumn("pieces", F.ceil(F.col("n") / most)).drop("n")
         return good.join(pieces, ["label", "length"]).withColumn("piece", F.pmod(cut, F.col("pieces")).cast("int"))
 
@@ -251,19 +253,25 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
         return packed(table, (table["vec_id"].to_numpy(), first, node, exact[first], graph))
 
     def ask(table: pa.Table) -> pa.Table:
-        exact = unit(table)
-        first, vector = distinct_rows(exact)
-        return packed(table, (table["vec_id"].to_numpy(), vector, exact[first]))
+        ids, exact, batches = table["vec_id"].to_numpy(), unit(table), []
+        for at in range(0, len(ids), QUERY_ROWS):
+            some = exact[at : at + QUERY_ROWS]
+            first, vector = distinct_rows(some)
+            batches.append((ids[at : at + QUERY_ROWS], vector, some[first]))
+        return packed(table, batches)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, query in zip(batch.column("shard"), batch.column("query"), strict=True):
-                found = linked_rows(pickle.loads(shard.as_py()), pickle.loads(query.as_py()), least)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec_id", "n_links", "root"])
+                vectors_and_graph = pickle.loads(shard.as_py())
+                for queries in pickle.loads(query.as_py()):
+                    found = linked_rows(vectors_and_graph, queries, least)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec_id", "n_links", "root"])
 
     spec = "label {label}, length int, piece int, data binary".format(label=vectors.schema["label"].dataType.simpleString())
-    shards = of_size(SHARD_ROWS).groupBy("label", "length", "piece").applyInArrow(build, spec).withColumnRenamed("data", "shard").drop("piece")
-    queries = of_size(QUERY_ROWS).groupBy("label", "length", "piece").applyInArrow(ask, spec).withColumnRenamed("data", "query")
+    shards = of_size(F.lit(SHARD_ROWS)).groupBy("label", "length", "piece").applyInArrow(build, spec).withColumnRenamed("data", "shard").drop("piece")
+    # Each block of queries meets a copy of every shard of its label, so blocks grow with the label, up to the size of a shard.
+    queries = of_size(F.greatest(F.lit(QUERY_ROWS), F.least(F.lit(SHARD_ROWS), F.col("n") / QUERY_BLOCKS))).groupBy("label", "length", "piece").applyInArrow(ask, spec).withColumnRenamed("data", "query")
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = cut_lineage(shards).join(queries, ["label", "length"]).select("shard", "query").repartition(tasks)
     found = cut_lineage(pairs.mapInArrow(compare, "vec_id long, n_links long, root long"))

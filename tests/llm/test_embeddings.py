@@ -12,13 +12,14 @@ from shopfloor.llm import embedding_dedup
 def test_links_and_components(spark, shard, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", shard)
     monkeypatch.setattr(embedding_dedup, "QUERY_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "QUERY_BLOCKS", 2)
     rng = np.random.default_rng(5)
     x = rng.normal(size=(700, 16))
     x[100:300] = x[0] + 0.1 * rng.normal(size=(200, 16))  # one large group of near copies
     x[300:310] = x[1]
     labels = [int(k) for k in rng.integers(0, 2, 700)]
     rows = [(k, [float(v) for v in x[k]], labels[k]) for k in range(700)]
-    rows += [(800, None, 0), (801, [0.0] * 16, 0), (802, [float("nan")] * 16, 0), (803, [None] * 16, 0), (804, rows[1][1], None), (805, rows[1][1][:3], 0), (806, [], 0)]
+    rows += [(800, None, 0), (801, [0.0] * 16, 0), (802, [float("nan")] * 16, 0), (803, [None] * 16, 0), (804, rows[1][1], None), (805, rows[1][1][:3], 0), (806, [], 0), (None, rows[0][1], 0)]
     found = {r.vec_id: r for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.93) & (np.array(labels)[:, None] == labels)
@@ -29,6 +30,7 @@ def test_links_and_components(spark, shard, monkeypatch):
         root = np.minimum(root, np.where(near, root, 700).min(axis=1))
     assert [found[k].component_id for k in range(700)] == root.tolist()
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k in range(800, 807))
+    assert (found[None].n_links, found[None].component_id) == (0, None)
 
 
 def test_all_links_of_many_equal_vectors(spark):
