@@ -18,17 +18,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm import sharing
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.hashing import mix, window_hashes, word_hashes
 from shopfloor.operators.relational import join_per_key
-from shopfloor.session import scratch_path
+from shopfloor.session import cut_lineage, scratch_path
 
 BAND_GROWTH = 1.25
 GROUP_PIECE = 500
+VISITORS = 8
 # Cost model: chance that unrelated documents agree on one n-gram, and what a false candidate costs in signatures.
 AGREE, FALSE_CANDIDATE = 0.1, 100.0
 
@@ -143,22 +144,59 @@ def _linked(sets: list[bytes], percent: int) -> np.ndarray:
 
 
 def _within_groups(members: DataFrame, data: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Edges ``a``-``b`` that ``compare`` finds among the nodes of each group.
+    """Edges ``a``-``b`` that connect all nodes of a group that ``compare`` connects.
 
     ``members`` has ``group`` and ``node``, ``data`` has ``node`` and ``data``.
-    Groups of more than ``GROUP_PIECE`` nodes are cut into pieces and every pair
-    of pieces is compared in a task of its own.
+    A group of more than ``GROUP_PIECE`` nodes is cut into pieces. Each piece is
+    compared within itself and with a few nodes that visit all pieces, which
+    connects most of a group of near copies. Only the nodes still outside its
+    largest component are then compared with all others, piece by piece, so no
+    link between components is lost.
     """
-    pieces = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_PIECE).cast("int").alias("pieces")).filter("pieces > 0")
-    placed = join_per_key(members, pieces, "group").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
-    paired = placed.join(data, "node").select("group", "node", "data", "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
 
     def edges(table: pa.Table) -> pa.Table:
         root = compare(table["data"].to_pylist())
         linked = root != np.arange(len(root))
         return pa.table({"a": table["node"].filter(pa.array(linked)), "b": table["node"].take(pa.array(root[linked]))})
 
-    return paired.groupBy("group", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")).applyInArrow(edges, "a long, b long")
+    def compared(placed: DataFrame) -> DataFrame:
+        found = placed.join(data, "node").select("group", "low", "high", "node", "data")
+        return found.groupBy("group", "low", "high").applyInArrow(edges, "a long, b long")
+
+    def pieces(size: Column) -> Column:
+        return F.ceil(size / GROUP_PIECE).cast("int")
+
+    def dealt(n: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), n).cast("int")
+
+    members = cut_lineage(members)
+    sized = join_per_key(members, members.groupBy("group").agg(pieces(F.count("*")).alias("pieces")), "group")
+    whole = compared(sized.filter("pieces = 1").select("group", "node", F.lit(0).alias("low"), F.lit(0).alias("high")))
+    large = cut_lineage(sized.filter("pieces > 1"))
+    if large.isEmpty():
+        return whole
+
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node"))["node"] for k in range(VISITORS)]
+    visitors = large.groupBy("group").agg(F.max("pieces").alias("pieces"), F.array_distinct(F.array(*drawn)).alias("nodes"))
+    visits = visitors.select("group", "pieces", F.explode("nodes").alias("node")).select("group", "node", "pieces", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("low"))
+    at_home = large.select("group", "node", dealt(F.col("pieces")).alias("low"))
+    placed = at_home.unionAll(visits.filter(F.col("low") != dealt(F.col("pieces"))).select("group", "node", "low"))
+    near = cut_lineage(compared(placed.withColumn("high", F.col("low"))))
+
+    reached = join_per_key(large.select("group", "node"), connected_components(near), "node", "left")
+    reached = reached.select("group", "node", F.coalesce("component", "node").alias("component"))
+    counts = reached.groupBy("group", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), pieces(F.max("n")).alias("inside"), pieces(F.sum("n") - F.max("n")).alias("outside")
+    )
+    # Pieces outside the largest component are numbered first. They meet all pieces, the others meet only them.
+    left = join_per_key(reached, largest.filter("outside > 0"), "group")
+    inside, outside, out = F.col("inside"), F.col("outside"), F.col("component") != F.col("largest")
+    piece = F.when(out, dealt(outside)).otherwise(outside + dealt(inside))
+    met = F.when(out, outside + inside).otherwise(outside)
+    pairs = left.select("group", "node", piece.alias("piece"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    across = compared(pairs.select("group", "node", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")))
+    return whole.unionAll(near).unionAll(across)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

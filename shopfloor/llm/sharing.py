@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.session import scratch_path
+
 BLOCK_BYTES = 4 << 20
 LEAST_BLOCKS = 8
 MESSAGE = "part int, block int, hashes binary"
@@ -24,14 +27,29 @@ _SENT = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.bi
 _ANSWERED = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())])
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_at``, the file of each row and its place there, which tell equal rows apart.
+
+    Rows that do not come straight from Parquet files are written to some first.
+    """
+    try:
+        return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+    except AnalysisException:
+        path = scratch_path(docs.sparkSession, "corpus-rows")
+        docs.write.parquet(path)
+        return with_place(docs.sparkSession.read.schema(docs.schema).parquet(path))
+
+
 def in_blocks(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
     """Add ``block``, which spreads the documents over groups of about ``BLOCK_BYTES`` of text.
 
-    Returns the table and the number of blocks, which follows from the text alone.
+    Repeated rows are spread like others. Returns the table and the number of
+    blocks, which follows from the text alone.
     """
+    docs = with_place(docs)
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = max(LEAST_BLOCKS, total // BLOCK_BYTES + 1)
-    return docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n)).cast("int")), n
+    return docs.withColumn("block", F.pmod(F.xxhash64("_file", "_at"), F.lit(n)).cast("int")).drop("_file", "_at"), n
 
 
 def messages(block: int, hashes: np.ndarray, parts: int) -> pa.Table:
