@@ -20,12 +20,41 @@ BYTES_PER_TOKEN = 4
 SWEEPS_PER_CHECK = 4
 MOST_SWEEPS = 200
 
+# Words in English, German, French and Spanish that tell what a text is about.
+TOPICS = {
+    "business": "market company price bank markt firma preis marché entreprise prix mercado empresa precio",
+    "computing": "software computer code server rechner programm datei logiciel ordinateur fichier programa ordenador archivo",
+    "health": "health doctor patient disease gesundheit arzt krankheit santé médecin maladie salud médico enfermedad",
+    "law": "law court license contract gesetz gericht vertrag loi tribunal contrat ley licencia contrato",
+    "politics": "government election president minister regierung wahl gouvernement élection président gobierno elección presidente",
+    "science": "science research theory experiment forschung theorie wissenschaft recherche théorie expérience ciencia investigación teoría",
+    "sport": "team player match season mannschaft spieler spiel équipe joueur saison equipo jugador partido",
+}
+
 
 def estimated_tokens(text: Column) -> Column:
     """Tokens of a text by its size: one for each four bytes, rounded up; 0 for null."""
     return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
+def topic(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
+    """The topic of which a text has the most different words, or ``other`` if it has none of any.
+
+    ``topics`` maps each name to its words, in lower case and separated by
+    spaces. Of topics with equally many words the last by name is taken.
+    """
+    words = {name: F.array(*map(F.lit, listed.split())) for name, listed in topics.items()}
+    known = F.array_distinct(F.concat(*words.values()))
+    found = F.array_intersect(F.split(F.lower(text), r"[^\p{L}]+"), known)
+
+    def best(present: Column) -> Column:
+        return F.array_max(F.array(*[F.struct(F.size(F.array_intersect(present, w)).alias("n"), F.lit(name).alias("name")) for name, w in words.items()]))
+
+    # The text is searched once, for the words of all topics; the few found are then told apart.
+    winner = F.transform(F.array(found), best)[0]
+    return F.when(winner["n"] > 0, winner["name"]).otherwise("other")
+
+
 def tempered_shares(cells: DataFrame, dimensions: Iterable[str], power: float) -> dict[str, DataFrame]:
     """Target shares by dimension: marginals of the token totals of all combinations, each raised to ``power``.
 

@@ -44,10 +44,8 @@ def embedding_dedup_job(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def mixing_dimensions(text_col: str = "text") -> dict[str, Column]:
-    """Source, language and a topic told by marks in the text."""
-    text = F.col(text_col)
-    topic = F.when(text.contains("icense"), "legal").when(text.contains("@"), "contact").otherwise("prose")
-    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
+    """Source, language and topic of a document."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col(text_col))}
 
 
 def mix_sources_job(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.llm import chat_format, decontamination, language_id, mixing, ngram_join, personal_data, substring_dedup, token_counts, toxicity
 
@@ -239,8 +240,6 @@ def test_chat_round_trip(spark):
 
 
 def test_mixing_meets_its_targets(spark):
-    from pyspark.sql import functions as F
-
     rows = [(k, "x" * 40, "big" if k % 10 else "small", None if k % 3 else "fr") for k in range(20_000)] + [(None, None, "big", "fr"), (1, "", None, None)]
     data = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     kept = mixing.sample_to_shares(data, {"source": F.col("source"), "lang": F.col("lang")}, mixing.estimated_tokens(F.col("text")), power=0.5)
@@ -251,11 +250,38 @@ def test_mixing_meets_its_targets(spark):
 
 def test_mixing_where_a_source_is_a_language(spark):
     """One source holds all English documents, two others share the German ones."""
-    from pyspark.sql import functions as F
-
     rows = [(k, "x" * 40, *[("a", "en"), ("b", "de"), ("c", "de")][(k % 10 > 4) + (k % 10 > 7)]) for k in range(20_000)]
     data = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     kept = mixing.sample_to_shares(data, {"source": F.col("source"), "lang": F.col("lang")}, mixing.estimated_tokens(F.col("text")), power=0.5)
     counts = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
     roots = {"a": 0.5**0.5, "b": 0.3**0.5, "c": 0.2**0.5}
     assert all(abs(counts[s] / sum(counts.values()) - roots[s] / sum(roots.values())) < 0.02 for s in roots)
+
+
+def test_topics(spark):
+    texts = {
+        "The court read the contract, and the LAW was clear to the player.": "law",
+        "L'équipe et son joueur": "sport",
+        "software software software: a doctor and a patient": "health",
+        "lawful courtship": "other",
+        "": "other",
+        None: "other",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.topic for r in rows.select("text", mixing.topic(F.col("text")).alias("topic")).collect()} == texts
+
+
+def test_raking_equals_scaling_by_turns(spark):
+    """The same scaling in plain Python, on combinations of which some are missing."""
+    rng = random.Random(5)
+    tokens = {(s, lang): rng.randrange(1, 1000) for s in "abcd" for lang in "xyz" if (s, lang) not in {("a", "x"), ("d", "z")}}
+    goals = {0: dict(zip("abcd", (0.1, 0.2, 0.3, 0.4))), 1: dict(zip("xyz", (0.5, 0.3, 0.2)))}
+    weight = {c: n / sum(tokens.values()) for c, n in tokens.items()}
+    for _ in range(500):
+        for d, shares in goals.items():
+            sums = {v: sum(w for c, w in weight.items() if c[d] == v) for v in shares}
+            weight = {c: w * shares[c[d]] / sums[c[d]] for c, w in weight.items()}
+    cells = spark.createDataFrame([(*c, n) for c, n in tokens.items()], "source string, lang string, tokens long")
+    targets = {name: spark.createDataFrame(list(goals[d].items()), "value string, share double") for d, name in enumerate(("source", "lang"))}
+    found = {(r.source, r.lang): r.weight for r in mixing.rake(cells, targets, tolerance=1e-9).collect()}
+    assert found == pytest.approx(weight, abs=1e-6)
