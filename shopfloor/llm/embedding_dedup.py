@@ -12,7 +12,7 @@ Matches near the limit are confirmed by cosine in double precision.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +215,29 @@ def linked_rows(shard: tuple, query: tuple, least: float) -> tuple[np.ndarray, n
     return nodes[told], total[told], nodes[roots[told]]
 
 
+def each_pair(shards: DataFrame, queries: DataFrame, compare: Callable[[bytes, bytes], Iterator[pa.Table]], schema: str) -> DataFrame:
+    """Rows that ``compare`` gives for every shard and every block of queries of its label.
+
+    Both tables have a row per piece, with its ``data`` and in ``others`` the number of
+    pieces that it meets. A pair is a group of its own, so a task holds one shard and one
+    block at a time, however many there are.
+    """
+    label = ["label", "length"]
+    met = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
+    left = shards.select(*label, F.col("piece").alias("shard"), met.alias("block"), "data")
+    right = queries.select(*label, met.alias("shard"), F.col("piece").alias("block"), "data")
+
+    def meet(shard: pa.Table, query: pa.Table) -> pa.Table:
+        found = []
+        if shard.num_rows and query.num_rows:
+            found = list(compare(shard["data"][0].as_py(), query["data"][0].as_py()))
+        return pa.concat_tables(found) if found else empty
+
+    empty = pa.table({name: pa.array([], pa.int64()) for name in (c.split()[0] for c in schema.split(","))})
+    keys = [*label, "shard", "block"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, schema)
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.99) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` and ``component_id``.
 
@@ -231,8 +254,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
     sizes = good.groupBy("label", "length").agg(F.count("*").alias("n"))
     cut = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 30))
 
-    def of_size(most: Column) -> DataFrame:
-        pieces = sizes.withColumn("pieces", F.ceil(F.col("n") / most)).drop("n")
+    # Each block of queries meets a copy of every shard of its label, so blocks grow with the label, up to the size of a shard.
+    shard_rows = F.lit(SHARD_ROWS)
+    block_rows = F.greatest(F.lit(QUERY_ROWS), F.least(shard_rows, F.col("n") / QUERY_BLOCKS))
+
+    def of_size(most: Column, met: Column) -> DataFrame:
+        pieces = sizes.select("label", "length", F.ceil(F.col("n") / most).alias("pieces"), F.ceil(F.col("n") / met).cast("int").alias("others"))
         return good.join(pieces, ["label", "length"]).withColumn("piece", F.pmod(cut, F.col("pieces")).cast("int"))
 
     def unit(table: pa.Table) -> np.ndarray:
@@ -241,7 +268,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
         return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
     def packed(table: pa.Table, content: object) -> pa.Table:
-        keys = {c: table[c].slice(0, 1) for c in ("label", "length", "piece")}
+        keys = {c: table[c].slice(0, 1) for c in ("label", "length", "piece", "others")}
         return pa.table(keys | {"data": pa.array([pickle.dumps(content)], pa.binary())})
 
     def build(table: pa.Table) -> pa.Table:
@@ -260,21 +287,15 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, recall: float = 0.9
             batches.append((ids[at : at + QUERY_ROWS], vector, some[first]))
         return packed(table, batches)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, query in zip(batch.column("shard"), batch.column("query"), strict=True):
-                vectors_and_graph = pickle.loads(shard.as_py())
-                for queries in pickle.loads(query.as_py()):
-                    found = linked_rows(vectors_and_graph, queries, least)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["vec_id", "n_links", "root"])
+    def compare(shard: bytes, query: bytes) -> Iterator[pa.Table]:
+        vectors_and_graph = pickle.loads(shard)
+        for queries in pickle.loads(query):
+            yield pa.table([pa.array(x) for x in linked_rows(vectors_and_graph, queries, least)], names=["vec_id", "n_links", "root"])
 
-    spec = "label {label}, length int, piece int, data binary".format(label=vectors.schema["label"].dataType.simpleString())
-    shards = of_size(F.lit(SHARD_ROWS)).groupBy("label", "length", "piece").applyInArrow(build, spec).withColumnRenamed("data", "shard").drop("piece")
-    # Each block of queries meets a copy of every shard of its label, so blocks grow with the label, up to the size of a shard.
-    queries = of_size(F.greatest(F.lit(QUERY_ROWS), F.least(F.lit(SHARD_ROWS), F.col("n") / QUERY_BLOCKS))).groupBy("label", "length", "piece").applyInArrow(ask, spec).withColumnRenamed("data", "query")
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = cut_lineage(shards).join(queries, ["label", "length"]).select("shard", "query").repartition(tasks)
-    found = cut_lineage(pairs.mapInArrow(compare, "vec_id long, n_links long, root long"))
+    spec = "label {label}, length int, piece int, others int, data binary".format(label=vectors.schema["label"].dataType.simpleString())
+    shards = of_size(shard_rows, block_rows).groupBy("label", "length", "piece").applyInArrow(build, spec)
+    queries = of_size(block_rows, shard_rows).groupBy("label", "length", "piece").applyInArrow(ask, spec)
+    found = cut_lineage(each_pair(cut_lineage(shards), queries, compare, "vec_id long, n_links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     out = rows.select("vec_id").join(links, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopfloor.llm import embedding_dedup
@@ -45,6 +46,23 @@ def test_all_links_of_many_equal_vectors(spark):
     assert {found[k].component_id for k in range(200, 1_401)} == {found[0].component_id}
 
 
+def test_tasks_hold_one_shard_and_one_block_of_queries(spark):
+    """However many pieces a label has, they meet pair by pair."""
+
+    def pieces(label, n, others):
+        return [(label, 8, k, others, bytes([k])) for k in range(n)]
+
+    def compare(shard, query):
+        yield pa.table({"shard": [int.from_bytes(shard)], "block": [int.from_bytes(query)]})
+
+    spec = "label int, length int, piece int, others int, data binary"
+    shards = spark.createDataFrame(pieces(0, 3, 40) + pieces(1, 2, 2), spec)
+    queries = spark.createDataFrame(pieces(0, 40, 3) + pieces(1, 1, 2), spec)  # the second block of label 1 is empty
+    met = embedding_dedup.each_pair(shards, queries, compare, "shard long, block long")
+    wanted = [(s, b) for s in range(3) for b in range(40)] + [(0, 0), (1, 0)]
+    assert sorted((r.shard, r.block) for r in met.collect()) == sorted(wanted)
+
+
 def test_rare_matches_in_other_shards_are_found():
     """Queries that mostly match nothing in a shard still find the few partners they have there."""
     rng = np.random.default_rng(7)
