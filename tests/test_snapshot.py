@@ -158,6 +158,13 @@ def test_continue_numbering_uses_stored_highest_slot(spark, dim):
     assert got == {("WO-13", 2, 1), ("WO-14", 1, 0)}
 
 
+def test_pivot_compares_one_value_per_slot(spark, dim):
+    """An order's steps are carried as one value for each of the six slots, not one for every column."""
+    fact, _ = merge_steps(None, steps_df(spark, [(13, "P-811", 10, "S", D(2015, 1, 1), D(2015, 1, 2), "1", "1")]), dim)
+    plan = fact._jdf.queryExecution().analyzed().toString()
+    assert plan.count("max(CASE WHEN (slot") == 6
+
+
 def test_sequence_number_matches_row_number_on_a_skewed_group(spark):
     from pyspark.sql import Window
 
