@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.operators.snapshot import continue_numbering, merge_steps, number_steps
+from shopfloor.operators.snapshot import continue_numbering, merge_steps, number_steps, place_steps
 from shopfloor.operators.windows import sequence_number
 from shopfloor.schemas import DIM_PRODUCT, STAGE_STEPS
 from simulate import apply_batches, fact_rows, spark_fact_rows
@@ -239,3 +239,34 @@ def test_fact_does_not_depend_on_partitioning(spark, dim):
     steps = steps_df(spark, rows)
     results = [spark_fact_rows(merge_steps(None, steps.repartition(n), dim)[0]) for n in (1, 7)]
     assert results[0] == results[1]
+
+
+def test_large_orders_are_placed_like_small_ones(spark, dim):
+    """Whether an order's steps are sorted in one task or spread over many, they get the same slots."""
+    rng = random.Random(17)
+    first, later = (steps_df(spark, _random_steps(rng, list(range(1, 25)), [D(2020, 1, 1)], n)) for n in (60, 300))
+    prior = merge_steps(None, first, dim)[0]
+    for held in (None, prior):
+        whole, spread, mixed = (place_steps(held, later, dim, most=most) for most in (1000, 0, 12))
+        expected = sorted(map(str, whole.select(sorted(whole.columns)).collect()))
+        for other in (spread, mixed):
+            assert sorted(map(str, other.select(sorted(whole.columns)).collect())) == expected
+
+
+def test_steps_are_dealt_once(spark, dim, tmp_path):
+    """Placing the steps of usual orders sorts them in one window and keeps no copy of them."""
+    steps_df(spark, _random_steps(random.Random(2), [1, 2, 3], [D(2020, 1, 1)], 40)).write.parquet(f"{tmp_path}/steps")
+    dim.write.parquet(f"{tmp_path}/dim")
+    placed = place_steps(None, spark.read.parquet(f"{tmp_path}/steps"), spark.read.parquet(f"{tmp_path}/dim"))
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "LogicalRDD" not in plan
+
+
+def test_fact_dealt_by_block_is_the_same(spark, dim):
+    rng = random.Random(23)
+    first, later = (steps_df(spark, _random_steps(rng, [5, 99_999, 100_000, 250_001], [D(2020, 1, 1)], n)) for n in (8, 30))
+    prior = merge_steps(None, first, dim)[0]
+    for held in (None, prior):
+        plain, dealt = (merge_steps(held, later, dim, by_block=by_block)[0] for by_block in (False, True))
+        assert spark_fact_rows(dealt.drop("order_block")) == spark_fact_rows(plain)
+        assert all(r.order_block == int(r.ref_number[3:]) // 100_000 for r in dealt.collect())
