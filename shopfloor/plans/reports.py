@@ -26,7 +26,7 @@ from shopfloor.operators.routing import (
 )
 from shopfloor.operators.scd import version_as_of
 from shopfloor.schemas import ROUTING_COLUMNS, SOURCE_SCHEMAS
-from shopfloor.session import scratch_path
+from shopfloor.session import scratch_path, sized_shuffles
 from shopfloor.sources.files import read_source, read_sources
 
 # Month ends covered by the monthly snapshots: January 2011 to December 2020.
@@ -75,7 +75,8 @@ def run_routing_ingest(spark: SparkSession, source_dir: str, target: str) -> tup
     flagged = _flagged(spark, source_dir)
     reasons = F.array_sort(F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in ROUTING_RULES]), lambda x: x.isNotNull()))
     rows = flagged.select(*ROUTING_COLUMNS, reasons.alias("reasons")).distinct().withColumn("valid", F.size("reasons") == 0)
-    rows.write.partitionBy("valid").parquet(f"{target}/routing")
+    with sized_shuffles(read_source(spark, source_dir, "routing")):
+        rows.write.partitionBy("valid").parquet(f"{target}/routing")
     return f"{target}/routing/valid=true", f"{target}/routing/valid=false"
 
 
