@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from shopfloor import session
+from shopfloor.plans import warehouse
 from shopfloor.session import shared_dir, sized_shuffles
 from shopfloor.streaming import feeds
 
@@ -29,3 +30,13 @@ def test_state_of_sessions_is_dealt_by_the_number_of_rows(spark, sf_small, monke
     (root,) = set(Path(shared_dir(spark).removeprefix("file:")).rglob("shopfloor-stream-sessions-*")) - known
     parts = [p for p in (root / "_checkpoint/state/0").iterdir() if p.name.isdigit()]
     assert len(parts) >= 11
+
+
+def test_load_is_dealt_by_the_number_of_rows(spark, sf_small, tmp_path, monkeypatch):
+    rows = spark.read.parquet(f"{sf_small}/routing.parquet").count()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows // 20)
+    before, tasks = spark.conf.get(PARTITIONS), {}
+    warehouse.run_load(spark, sf_small, str(tmp_path), warehouse.FINAL_RUN_TS, on_table_written=lambda table: tasks.setdefault(table, int(spark.conf.get(PARTITIONS))))
+    assert tasks["stage_steps"] >= 20
+    assert tasks["numbered_steps"] > int(before)
+    assert spark.conf.get(PARTITIONS) == before
